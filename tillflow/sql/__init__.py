@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
-Each ``<name>.sql`` file is one query over the input tables registered as
-views under their table names; ``layers.sql`` holds the shared definitions of
-Bronze, Silver and the star that the report queries build on.
+Each ``<name>.sql`` file is the final SELECT of one query; ``layers.sql`` is
+the shared WITH clause defining Bronze, Silver and the star over the input
+tables (registered as views under their table names).  A full query is the
+WITH clause followed by the SELECT.
 """
 
 from __future__ import annotations
@@ -23,5 +24,5 @@ def reference_queries() -> dict[str, str]:
         if not name.endswith(".sql") or name == "layers.sql":
             continue
         body = entry.read_text().strip().rstrip(";")
-        out[name[:-4]] = f"{base},\n{body}" if body.lstrip().lower().startswith("q as") else body
+        out[name[:-4]] = f"{base}\n{body}"
     return out
