@@ -85,7 +85,8 @@ def refresh_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written partitioned by date through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'refresh_silver')}/silver"
-    insert_new(spark, L.silver, path, ["order_id"], "transaction_date", ["order_id"])
+    silver = clean.to_silver(L.bronze, L.as_of)
+    insert_new(spark, silver, path, ["order_id"], "transaction_date", ["order_id"])
     return files.read_partitioned(spark, path, SILVER_COLUMNS, SILVER_TYPES)
 
 
@@ -98,7 +99,7 @@ def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact written partitioned by date key through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'fact_sales')}/fact_sales"
-    insert_new(spark, L.fact, path, ["sale_key"], "date_key", ["store_key", "sale_key"])
+    insert_new(spark, star.fact_sales(L.silver), path, ["sale_key"], "date_key", ["store_key", "sale_key"])
     return files.read_partitioned(spark, path, FACT_COLUMNS, FACT_TYPES)
 
 
@@ -187,7 +188,7 @@ def dim_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store dimension, fully rebuilt (overwritten) and read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'dim_store')}/dim_store"
-    files.overwrite_table(L.dim_store, path)
+    files.overwrite_table(star.dim_store(star.latest_stores(L.silver)), path)
     return spark.read.parquet(path).select(*DIM_STORE_COLUMNS)
 
 

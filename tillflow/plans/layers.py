@@ -1,15 +1,20 @@
-"""Lazy construction of every layer from the input tables.
-
-``Layers`` builds Bronze, Silver and the star schema as DataFrames without
-writing anything, so each report is one Catalyst plan from the message table
-to its result and reads only the columns it needs.  Bronze here is the
-archive backfill view of the stream: each message's broker append time is
-its ingestion time.
+"""Every layer built from the input tables, once per input snapshot.
+
+``Layers`` builds Bronze, Silver and the star schema from the input tables.
+Each layer is written once to the shared folder, under a key of the input
+files' paths, sizes and modification times, and later jobs read the stored
+table: reports scan the compact star instead of re-parsing every message,
+and the lineage of each job starts at a durable table.  ``stored=False``
+keeps everything as one lazy plan instead.  Bronze here is the archive
+backfill view of the stream: each message's broker append time is its
+ingestion time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -17,23 +22,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import clean, star
-from tillflow.session import ensure_utc, read_table
+from tillflow.session import ensure_utc, path_exists, read_table, shared_dir
 from tillflow.sources.raw_load import bulk_load
 from tillflow.streaming.ingest import bronze_batch, bronze_rows, valid_rows
 
 BATCH_RUN_ID = "backfill"
 
+# Bump when a layer's definition changes, so stored layers are rebuilt.
+LAYOUT_VERSION = "1"
+
+INPUT_TABLES = ("sale_messages", "landed_sales")
+
+
+def input_signature(spark: SparkSession, tables_dir: str) -> str:
+    """Key of an input snapshot: paths, sizes and modification times of the input files."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [LAYOUT_VERSION]
+    for name in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = p.getFileSystem(conf)
+        parts.append(str(fs.makeQualified(p)))
+        if fs.exists(p):
+            it = fs.listFiles(p, True)
+            while it.hasNext():
+                st = it.next()
+                parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+
 
 @dataclass
 class Layers:
     spark: SparkSession
     tables_dir: str
     run_date: dt.date | None = None
+    stored: bool = True
     _as_of: dt.datetime | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
 
+    @cached_property
+    def store_dir(self) -> str:
+        return f"{shared_dir(self.spark)}/tillflow/layers/{input_signature(self.spark, self.tables_dir)}"
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], sort_by: tuple[str, ...] = ()) -> DataFrame:
+        """The layer ``name``: built and written once per input snapshot, then read back."""
+        if not self.stored:
+            return build()
+        path = f"{self.store_dir}/{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            df = build()
+            if sort_by:
+                df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # --------------------------------------------------------------- inputs
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -68,28 +112,30 @@ class Layers:
     def bronze_and_dead(self) -> tuple[DataFrame, DataFrame]:
         return bronze_batch(self.messages, F.col("kafka_timestamp"), BATCH_RUN_ID)
 
-    @property
+    @cached_property
     def bronze(self) -> DataFrame:
         """Bronze: one row per distinct record with an order id."""
-        return self.bronze_and_dead[0]
+        return self._stored("bronze", lambda: self.bronze_and_dead[0], ("kafka_partition", "kafka_offset"))
 
-    @property
+    @cached_property
     def dead_letter(self) -> DataFrame:
-        return self.bronze_and_dead[1]
+        return self._stored("dead_letter", lambda: self.bronze_and_dead[1])
 
     @cached_property
     def silver(self) -> DataFrame:
         # Exact copies tie on every dedup ordering column, so deduplicating the
         # valid rows directly saves the shuffle that removes copies first.
-        return clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of)
+        return self._stored(
+            "silver", lambda: clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of), ("transaction_date", "order_id")
+        )
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_sales(self.silver)
+        return self._stored("fact_sales", lambda: star.fact_sales(self.silver), ("date_key", "store_key"))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return star.dim_store(star.latest_stores(self.silver))
+        return self._stored("dim_store", lambda: star.dim_store(star.latest_stores(self.silver)))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -99,7 +145,8 @@ class Layers:
     def dim_product(self) -> DataFrame:
         """Current product versions: one history run over all of Silver."""
         run = self.run_date or self.as_of_date
-        return star.scd2_apply(star.empty_history(self.spark), star.latest_products(self.silver, ("order_id",)), run)
+        build = lambda: star.scd2_apply(star.empty_history(self.spark), star.latest_products(self.silver, ("order_id",)), run)
+        return self._stored(f"dim_product_{run:%Y%m%d}", build)
 
     # --------------------------------------------------------------- SQL path
     @cached_property
