@@ -21,6 +21,18 @@ from tillflow.schemas import FACT_COLUMNS
 
 
 def _orders() -> Column:
+    """Number of orders.
+
+    The Gold fact holds one row per order id (Silver is deduplicated on it and
+    the quality suite checks it), so counting ids is exact and avoids the
+    row expansion and full shuffle of a distinct aggregate.  Use
+    :func:`distinct_orders` for inputs with repeated orders.
+    """
+    return F.count("order_id")
+
+
+def distinct_orders() -> Column:
+    """Number of distinct order ids, for inputs where an order can repeat."""
     return F.count_distinct("order_id")
 
 

@@ -115,7 +115,7 @@ class Layers:
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze: one row per distinct record with an order id."""
-        return self._stored("bronze", lambda: self.bronze_and_dead[0], ("kafka_partition", "kafka_offset"))
+        return self._stored("bronze", lambda: self.bronze_and_dead[0])
 
     @cached_property
     def dead_letter(self) -> DataFrame:
@@ -125,12 +125,11 @@ class Layers:
     def silver(self) -> DataFrame:
         # Exact copies tie on every dedup ordering column, so deduplicating the
         # valid rows directly saves the shuffle that removes copies first.
-        return self._stored(
-            "silver", lambda: clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of), ("transaction_date", "order_id")
-        )
+        return self._stored("silver", lambda: clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of))
 
     @cached_property
     def fact(self) -> DataFrame:
+        # Clustered by (date_key, store_key): date-bounded reports skip files.
         return self._stored("fact_sales", lambda: star.fact_sales(self.silver), ("date_key", "store_key"))
 
     @cached_property

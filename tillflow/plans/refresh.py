@@ -427,6 +427,8 @@ def _register(spark: SparkSession, name: str, path: str) -> None:
     discovered when the table is read.  Dropping the old entry removes metadata only."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime) -> DataFrame:

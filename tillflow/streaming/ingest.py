@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import BRONZE_COLUMNS, ENVELOPE, RECORD_KEY
-from tillflow.session import has_data_files
+from tillflow.session import path_exists
 from tillflow.sources.envelope import add_lineage, parse_messages
 
 log = logging.getLogger(__name__)
 
 SOURCE_SYSTEM = "kafka"
 
+KEY_SCHEMA = "source_topic string, kafka_partition int, kafka_offset bigint"
+
 
 def bronze_rows(messages: DataFrame, ingestion_time: Column | None = None, batch_id: str = "batch") -> DataFrame:
     """All parsed messages with lineage, copies included, valid and rejected alike.
@@ -133,10 +135,11 @@ class BronzeSink:
         return f"{self.run_id}-{epoch_id}"
 
     def _existing_keys(self, spark: SparkSession, ranges) -> DataFrame | None:
+        """Record keys already written, read only inside the batch's offset ranges."""
         frames = [
-            spark.read.parquet(path).select(*RECORD_KEY).where(_range_filter(ranges))
+            spark.read.schema(KEY_SCHEMA).parquet(path).where(_range_filter(ranges))
             for path in (self.bronze_dir, self.dead_letter_dir)
-            if has_data_files(spark, path)
+            if path_exists(spark, f"{path}/_SUCCESS")
         ]
         return functools.reduce(DataFrame.unionByName, frames) if frames else None
 
@@ -148,18 +151,24 @@ class BronzeSink:
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            counts = rows.agg(
-                F.count(F.lit(1)).alias("records_in"),
-                F.count_if(F.col("order_id").isNotNull()).alias("valid_rows"),
-                F.count_if(F.col("order_id").isNull()).alias("invalid_rows"),
-            ).first()
-            if counts["records_in"] == 0:
-                return
+            # One small aggregate: a row per (topic, partition), bounded by the topic's partitions.
             ranges = (
                 rows.groupBy("source_topic", "kafka_partition")
-                .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"))
+                .agg(
+                    F.min("kafka_offset").alias("lo"),
+                    F.max("kafka_offset").alias("hi"),
+                    F.count(F.lit(1)).alias("n"),
+                    F.count_if(F.col("order_id").isNotNull()).alias("valid"),
+                )
                 .collect()
             )
+            counts = {
+                "records_in": sum(r["n"] for r in ranges),
+                "valid_rows": sum(r["valid"] for r in ranges),
+            }
+            counts["invalid_rows"] = counts["records_in"] - counts["valid_rows"]
+            if counts["records_in"] == 0:
+                return
             fresh = distinct_records(rows)
             existing = self._existing_keys(spark, ranges)
             if existing is not None:
