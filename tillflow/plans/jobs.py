@@ -8,8 +8,9 @@ tables put them under a fresh run folder inside the shared folder named by
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import anomaly, clean, quality, reports, star
@@ -30,6 +31,8 @@ from tillflow.sources.raw_load import bulk_load
 from tillflow.streaming.encode import encode_events, write_messages
 from tillflow.streaming.ingest import bronze_rows
 
+log = logging.getLogger(__name__)
+
 SILVER_TYPES = {"transaction_date": "date"}
 FACT_TYPES = {"date_key": "int"}
 
@@ -85,8 +88,12 @@ def refresh_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written partitioned by date through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'refresh_silver')}/silver"
-    silver = clean.to_silver(L.bronze, L.as_of)
+    seen_in, seen_kept = Observation("bronze_in"), Observation("silver_kept")
+    bronze = L.bronze.observe(seen_in, F.count(F.lit(1)).alias("rows"))
+    silver = clean.to_silver(bronze, L.as_of).observe(seen_kept, F.count(F.lit(1)).alias("rows"))
     insert_new(spark, silver, path, ["order_id"], "transaction_date", ["order_id"])
+    rows_in, kept = seen_in.get["rows"], seen_kept.get["rows"]
+    log.info("silver refresh: %s rows in, %s kept, %s removed by dedup", rows_in, kept, rows_in - kept)
     return files.read_partitioned(spark, path, SILVER_COLUMNS, SILVER_TYPES)
 
 
@@ -99,7 +106,10 @@ def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact written partitioned by date key through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'fact_sales')}/fact_sales"
-    insert_new(spark, star.fact_sales(L.silver), path, ["sale_key"], "date_key", ["store_key", "sale_key"])
+    seen = Observation("fact_rows")
+    fact = star.fact_sales(L.silver).observe(seen, F.count(F.lit(1)).alias("rows"))
+    insert_new(spark, fact, path, ["sale_key"], "date_key", ["store_key", "sale_key"])
+    log.info("fact build: %s candidate rows", seen.get["rows"])
     return files.read_partitioned(spark, path, FACT_COLUMNS, FACT_TYPES)
 
 
@@ -401,7 +411,9 @@ def bulk_load_raw_job(spark, tables_dir):
     base = run_dir(spark, "bulk_load_raw")
     loaded, skipped = bulk_load(L.landed, L.as_of_staged)
     loaded.write.mode("append").parquet(f"{base}/raw_sales")
-    skipped.write.mode("append").parquet(f"{base}/raw_sales_skipped")
+    seen = Observation("skipped")
+    skipped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(f"{base}/raw_sales_skipped")
+    log.info("bulk load: %s rows skipped for failed casts", seen.get["rows"])
     return spark.read.parquet(f"{base}/raw_sales").select(*RAW_COLUMNS)
 
 

@@ -54,7 +54,7 @@ first_rows AS (
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY ingestion_timestamp, kafka_partition, kafka_offset, source_topic) = 1
 ),
-filled AS (
+bronze_filled AS (
     SELECT * REPLACE (
         coalesce(product_name, 'Unknown Product') AS product_name,
         coalesce(category, 'Uncategorized') AS category,
@@ -64,27 +64,33 @@ filled AS (
         coalesce(unit_price, 0.0) AS unit_price,
         coalesce(total_amount, coalesce(quantity, 1) * coalesce(unit_price, 0.0)) AS total_amount
     )
-    FROM first_rows
+    FROM bronze
 ),
-typed AS (
-    SELECT *,
+bronze_std AS (
+    SELECT * REPLACE (
         CASE WHEN regexp_full_match(transaction_timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
-             THEN TRY_CAST(replace(replace(transaction_timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS event_time
-    FROM filled
+             THEN TRY_CAST(replace(replace(transaction_timestamp, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS transaction_timestamp,
+        array_to_string(list_transform(string_split(trim(category, ' '), ' '),
+                        lambda w: upper(w[1]) || lower(w[2:])), ' ') AS category,
+        lower(trim(payment_method, ' ')) AS payment_method
+    )
+    FROM bronze_filled
+),
+bronze_late AS (
+    SELECT *,
+        CAST(transaction_timestamp AS DATE) AS transaction_date,
+        coalesce(epoch_us(ingestion_timestamp) // 1000000 - epoch_us(transaction_timestamp) // 1000000 > 300, false)
+            AS is_late_arrival
+    FROM bronze_std
 ),
 silver AS (
     SELECT
-        order_id, product_id, product_name,
-        array_to_string(list_transform(string_split(trim(category, ' '), ' '),
-                        lambda w: upper(w[1]) || lower(w[2:])), ' ') AS category,
-        quantity, unit_price, total_amount, store_id, store_name, region, state, city,
-        lower(trim(payment_method, ' ')) AS payment_method,
-        customer_segment,
-        event_time AS transaction_timestamp,
-        CAST(event_time AS DATE) AS transaction_date,
-        event_type, ingestion_timestamp, row_hash,
-        coalesce(epoch_us(ingestion_timestamp) // 1000000 - epoch_us(event_time) // 1000000 > 300, false) AS is_late_arrival
-    FROM typed
+        order_id, product_id, product_name, category, quantity, unit_price, total_amount,
+        store_id, store_name, region, state, city, payment_method, customer_segment,
+        transaction_timestamp, transaction_date, event_type, ingestion_timestamp, row_hash, is_late_arrival
+    FROM bronze_late
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY ingestion_timestamp, kafka_partition, kafka_offset, source_topic) = 1
 ),
 silver_keyed AS (
     SELECT *,
@@ -128,18 +134,93 @@ dim_date AS (
     SELECT
         CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INTEGER) AS date_key,
         full_date,
-        year(full_date) AS year,
-        quarter(full_date) AS quarter,
-        month(full_date) AS month,
+        CAST(year(full_date) AS INTEGER) AS year,
+        CAST(quarter(full_date) AS INTEGER) AS quarter,
+        CAST(month(full_date) AS INTEGER) AS month,
         strftime(full_date, '%B') AS month_name,
-        weekofyear(full_date) AS week_of_year,
-        day(full_date) AS day_of_month,
-        dayofweek(full_date) + 1 AS day_of_week,
+        CAST(weekofyear(full_date) AS INTEGER) AS week_of_year,
+        CAST(day(full_date) AS INTEGER) AS day_of_month,
+        CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week,
         strftime(full_date, '%A') AS day_name,
         dayofweek(full_date) IN (0, 6) AS is_weekend
     FROM calendar
 ),
+as_of AS (SELECT max(kafka_timestamp) AS ts, CAST(max(kafka_timestamp) AS DATE) AS d FROM msg),
+sel AS (
+    SELECT f.*, d.full_date, s.region, s.store_name
+    FROM fact f
+    JOIN dim_date d ON f.date_key = d.date_key
+    JOIN dim_store s ON f.store_key = s.store_key
+    WHERE d.full_date BETWEEN (SELECT d FROM as_of) - INTERVAL 30 DAY AND (SELECT d FROM as_of)
+),
+landed_typed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?\d+') THEN TRY_CAST(trim(quantity, ' ') AS INTEGER) END AS q_i,
+        CASE WHEN regexp_full_match(trim(unit_price, ' '), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+             THEN TRY_CAST(trim(unit_price, ' ') AS DOUBLE) END AS p_d,
+        CASE WHEN regexp_full_match(trim(total_amount, ' '), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+             THEN TRY_CAST(trim(total_amount, ' ') AS DOUBLE) END AS t_d,
+        CASE WHEN regexp_full_match(transaction_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?')
+             THEN TRY_CAST(transaction_timestamp AS TIMESTAMP) END AS ts_t
+    FROM landed_sales
+),
+load_time AS (SELECT max(ts_t) AS ts FROM landed_typed),
+raw AS (
+    SELECT order_id, product_id, product_name, category, q_i AS quantity, p_d AS unit_price, t_d AS total_amount,
+           store_id, store_name, region, state, city, payment_method, customer_segment,
+           ts_t AS transaction_timestamp, event_type,
+           (SELECT ts FROM load_time) AS ingestion_timestamp, batch_id, 'kafka' AS source_system, row_hash,
+           (SELECT ts FROM load_time) AS _loaded_at, source_file, file_row
+    FROM landed_typed
+    WHERE NOT ((quantity IS NOT NULL AND q_i IS NULL) OR (unit_price IS NOT NULL AND p_d IS NULL)
+               OR (total_amount IS NOT NULL AND t_d IS NULL) OR (transaction_timestamp IS NOT NULL AND ts_t IS NULL))
+),
+staged AS (
+    SELECT order_id, product_id,
+        coalesce(nullif(trim(product_name, ' '), ''), 'Unknown Product') AS product_name,
+        coalesce(nullif(trim(category, ' '), ''), 'Uncategorized') AS category,
+        coalesce(quantity, 1) AS quantity,
+        coalesce(unit_price, 0.0) AS unit_price,
+        coalesce(total_amount, quantity * unit_price) AS total_amount,
+        store_id,
+        coalesce(nullif(trim(store_name, ' '), ''), 'Unknown Store') AS store_name,
+        region, state, city,
+        lower(trim(coalesce(payment_method, 'unknown'), ' ')) AS payment_method,
+        lower(trim(coalesce(customer_segment, 'unknown'), ' ')) AS customer_segment,
+        transaction_timestamp, CAST(transaction_timestamp AS DATE) AS transaction_date,
+        event_type, batch_id, row_hash, source_file, file_row
+    FROM raw
+    WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+),
+staged_products AS (
+    SELECT product_id, product_name, category, unit_price AS current_unit_price FROM staged
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY transaction_timestamp DESC NULLS LAST, order_id DESC, row_hash DESC NULLS LAST) = 1
+),
+enriched AS (
+    SELECT s.* EXCLUDE (source_file, file_row), p.current_unit_price AS catalog_unit_price,
+           coalesce(s.unit_price <> p.current_unit_price, false) AS has_price_discrepancy
+    FROM staged s LEFT JOIN staged_products p ON s.product_id = p.product_id
+),
+staged_ts AS (
+    SELECT *,
+        strftime(transaction_timestamp, '%Y-%m-%d %H:%M:%S')
+            || CASE WHEN epoch_us(transaction_timestamp) % 1000000 <> 0
+                    THEN '.' || rtrim(lpad(CAST(epoch_us(transaction_timestamp) % 1000000 AS VARCHAR), 6, '0'), '0')
+                    ELSE '' END AS ts_text
+    FROM enriched
+),
+fact_staged AS (
+    SELECT
+        sha256(coalesce(order_id, '__NULL__') || '||' || coalesce(ts_text, '__NULL__')) AS sale_key,
+        order_id,
+        sha256(coalesce(product_id, '__NULL__')) AS product_key,
+        sha256(coalesce(store_id, '__NULL__')) AS store_key,
+        CAST(year(transaction_date) * 10000 + month(transaction_date) * 100 + day(transaction_date) AS INTEGER) AS date_key,
+        quantity, unit_price, total_amount, payment_method, customer_segment, transaction_timestamp
+    FROM staged_ts
+),
 fd AS (
     SELECT f.*, d.full_date, d.year, d.quarter, d.month, d.month_name, d.day_name, d.day_of_week, d.is_weekend
     FROM fact f JOIN dim_date d ON f.date_key = d.date_key
-)
+)
\ No newline at end of file
