@@ -50,3 +50,9 @@ def duck(sf_small):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_small}/{t}.parquet')")
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def sf001() -> str:
+    """The sf0.01 tables only (for the slower end-to-end laws)."""
+    return data_dir("sf0.01")

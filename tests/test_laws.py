@@ -22,17 +22,17 @@ def _rows(df, cols):
     return sorted(map(tuple, df.select(*cols).collect()), key=str)
 
 
-def test_two_loads_equal_one_refresh(spark, sf_small):
-    merged = jobs.merge_silver_job(spark, sf_small)
-    full = jobs.refresh_silver_job(spark, sf_small)
+def test_two_loads_equal_one_refresh(spark, sf001):
+    merged = jobs.merge_silver_job(spark, sf001)
+    full = jobs.refresh_silver_job(spark, sf001)
     assert _rows(merged, STABLE_SILVER) == _rows(full, STABLE_SILVER)
-    fact_two = jobs.merge_fact_job(spark, sf_small)
-    fact_one = jobs.fact_sales_job(spark, sf_small)
+    fact_two = jobs.merge_fact_job(spark, sf001)
+    fact_one = jobs.fact_sales_job(spark, sf001)
     assert _rows(fact_two, FACT_COLUMNS) == _rows(fact_one, FACT_COLUMNS)
 
 
-def test_refresh_twice_changes_nothing_and_increments_agree(spark, sf_small):
-    L = Layers(spark, sf_small)
+def test_refresh_twice_changes_nothing_and_increments_agree(spark, sf001):
+    L = Layers(spark, sf001)
     wh = refresh.Warehouse(run_dir(spark, "test_refresh"))
     first = _rows(refresh.refresh_star(spark, L.messages, wh, "r1", processed_at=L.as_of), FACT_COLUMNS)
     again = refresh.refresh_star(spark, L.messages, wh, "r2", processed_at=L.as_of)
@@ -49,8 +49,8 @@ def test_refresh_twice_changes_nothing_and_increments_agree(spark, sf_small):
     assert report.where("run_name = 'r1'").count() == 23
 
 
-def test_product_history_laws(spark, sf_small):
-    hist = refresh.product_history_scd2_job(spark, sf_small).collect()
+def test_product_history_laws(spark, sf001):
+    hist = refresh.product_history_scd2_job(spark, sf001).collect()
     by_product = {}
     for r in hist:
         by_product.setdefault(r["product_id"], []).append(r)
@@ -61,7 +61,7 @@ def test_product_history_laws(spark, sf_small):
         for a, b in zip(versions, versions[1:]):
             assert a["effective_to"] == b["effective_from"]
     # the open versions carry the latest attributes over all of Silver
-    latest = {r["product_id"]: r for r in star.latest_products(Layers(spark, sf_small).silver, ("order_id",)).collect()}
+    latest = {r["product_id"]: r for r in star.latest_products(Layers(spark, sf001).silver, ("order_id",)).collect()}
     for pid, versions in by_product.items():
         cur = versions[-1]
         assert (cur["product_name"], cur["category"], cur["current_unit_price"]) == (
@@ -72,8 +72,8 @@ def _local(path):
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def test_partitioned_write_keeps_each_date_in_its_folder(spark, sf_small):
-    df = jobs.write_partitioned_job(spark, sf_small)
+def test_partitioned_write_keeps_each_date_in_its_folder(spark, sf001):
+    df = jobs.write_partitioned_job(spark, sf001)
     files = df.select(F.col("_metadata.file_path").alias("p"), "transaction_date").distinct().collect()
     for r in files:
         folder = os.path.basename(os.path.dirname(_local(r["p"])))
@@ -81,8 +81,8 @@ def test_partitioned_write_keeps_each_date_in_its_folder(spark, sf_small):
         assert folder == f"transaction_date={want}"
 
 
-def test_clustered_fact_files_are_ordered(spark, sf_small):
-    df = jobs.write_clustered_job(spark, sf_small)
+def test_clustered_fact_files_are_ordered(spark, sf001):
+    df = jobs.write_clustered_job(spark, sf001)
     paths = sorted({_local(r["p"]) for r in df.select(F.col("_metadata.file_path").alias("p")).distinct().collect()})
     ranges = []
     for p in paths:
@@ -95,7 +95,7 @@ def test_clustered_fact_files_are_ordered(spark, sf_small):
         assert hi1 <= lo2
 
 
-def test_overwrite_leaves_no_old_rows(spark, sf_small):
-    got = jobs.overwrite_table_job(spark, sf_small)
-    want = Layers(spark, sf_small).dim_store
+def test_overwrite_leaves_no_old_rows(spark, sf001):
+    got = jobs.overwrite_table_job(spark, sf001)
+    want = Layers(spark, sf001).dim_store
     assert _rows(got, got.columns) == _rows(want, got.columns)

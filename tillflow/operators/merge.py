@@ -18,13 +18,25 @@ from tillflow.session import has_data_files
 from tillflow.sources.files import write_partitioned
 
 
+def _match(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = functools.reduce(operator.and_, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return left.join(r, cond, how)
+
+
 def unseen(source: DataFrame, target_keys: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Source rows whose key (NULL-safe) is absent from ``target_keys``."""
+    """Source rows whose key (NULL-safe) is absent from ``target_keys``.
+
+    The target keys are first semi-joined with the source keys.  A new load is
+    small next to the table it enters, so adaptive execution can broadcast its
+    keys and stream the target without shuffling it; only the keys that
+    already exist then meet the source in the anti join.  A large load falls
+    back to a sort-merge join.
+    """
     if target_keys is None:
         return source
-    t = target_keys.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-    cond = functools.reduce(operator.and_, [source[k].eqNullSafe(t[f"_t_{k}"]) for k in keys])
-    return source.join(t, cond, "left_anti")
+    hits = _match(target_keys.select(*keys), source.select(*keys), keys, "left_semi")
+    return _match(source, hits, keys, "left_anti")
 
 
 def insert_new(

@@ -92,9 +92,9 @@ class Layers:
 
     @property
     def as_of(self) -> dt.datetime:
-        """The stream's 'now': the newest broker append time (one scalar aggregate)."""
+        """The stream's 'now': the newest broker append time, stored once per snapshot."""
         if self._as_of is None:
-            newest = self.messages.agg(F.max("timestamp")).first()[0]
+            newest = self._stored("as_of", lambda: self.messages.agg(F.max("timestamp").alias("as_of"))).first()[0]
             self._as_of = (newest or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
         return self._as_of
 

@@ -18,7 +18,7 @@ from tillflow.schemas import DIM_PRODUCT_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
 from tillflow.session import ensure_utc, has_data_files, path_exists, run_dir
 from tillflow.sources import files
 from tillflow.sources.raw_load import bulk_load
-from tillflow.streaming.ingest import BronzeSink, read_bronze
+from tillflow.streaming.ingest import BronzeSink, backfill, read_bronze
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +99,8 @@ def refresh_star(
     """
     ensure_utc(spark)
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # Bronze: the stream's sink applied to the archive as one batch (broker time = ingestion).
-    BronzeSink(wh.bronze, wh.dead_letter, wh.ingest_report, run_id=run_name, broker_time=True)(messages, 0)
+    # Bronze: the stream's sink over the archive in bounded micro-batches (broker time = ingestion).
+    backfill(messages, BronzeSink(wh.bronze, wh.dead_letter, wh.ingest_report, run_id=run_name, broker_time=True))
     bronze = read_bronze(spark, wh.bronze)
     insert_new(spark, clean.to_silver(bronze, processed_at), wh.silver, ["order_id"], "transaction_date", ["order_id"])
     silver = files.read_partitioned(spark, wh.silver, SILVER_COLUMNS, SILVER_TYPES)

@@ -242,6 +242,24 @@ def run_available(
     return q
 
 
+def backfill(messages: DataFrame, sink: BronzeSink, files_per_batch: int = 64, first_epoch: int = 0) -> int:
+    """Ingest an archive of messages through ``sink`` in bounded micro-batches.
+
+    The archive is split by input file, ``files_per_batch`` files at a time, so
+    each persisted batch stays bounded however large the archive is; filters on
+    ``messages`` are kept.  The sink's record-level anti join makes a re-run
+    after a failure safe.  Returns the number of micro-batches.
+    """
+    jvm = messages.sparkSession.sparkContext._jvm
+    # Hadoop's Path spelling, which is the one the _metadata column carries.
+    files = sorted(jvm.org.apache.hadoop.fs.Path(f).toString() for f in messages.inputFiles())
+    path = F.col("_metadata.file_path")
+    for i in range(0, max(len(files), 1), files_per_batch):
+        chunk = files[i : i + files_per_batch]
+        sink(messages.where(path.isin(chunk)) if len(files) > files_per_batch else messages, first_epoch + i // files_per_batch)
+    return max(1, -(-len(files) // files_per_batch))
+
+
 def batch_report(spark: SparkSession, report_dir: str) -> DataFrame:
     """Per-micro-batch counts with ``batch_seq`` 0, 1, 2, ... in processing order."""
     from tillflow.operators.ranking import with_global_position
