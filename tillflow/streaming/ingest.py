@@ -146,34 +146,39 @@ class BronzeSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         processed_at = dt.datetime.now(dt.timezone.utc)
-        ingestion = F.col("kafka_timestamp") if self.broker_time else F.lit(processed_at)
-        rows = bronze_rows(batch, ingestion, self.batch_id(epoch_id)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        env = batch.select(*ENVELOPE.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = None
         try:
+            # Validity needs only the order id; malformed JSON gives NULL as in the full parse.
+            order_id = F.from_json(F.col("value").cast("string"), "order_id string").getField("order_id")
             # One small aggregate: a row per (topic, partition), bounded by the topic's partitions.
             ranges = (
-                rows.groupBy("source_topic", "kafka_partition")
+                env.groupBy(F.col("topic").alias("source_topic"), F.col("partition").alias("kafka_partition"))
                 .agg(
-                    F.min("kafka_offset").alias("lo"),
-                    F.max("kafka_offset").alias("hi"),
+                    F.min("offset").alias("lo"),
+                    F.max("offset").alias("hi"),
                     F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col("order_id").isNotNull()).alias("valid"),
+                    F.count_if(order_id.isNotNull()).alias("valid"),
                 )
                 .collect()
             )
-            counts = {
-                "records_in": sum(r["n"] for r in ranges),
-                "valid_rows": sum(r["valid"] for r in ranges),
-            }
+            counts = {"records_in": sum(r["n"] for r in ranges), "valid_rows": sum(r["valid"] for r in ranges)}
             counts["invalid_rows"] = counts["records_in"] - counts["valid_rows"]
             if counts["records_in"] == 0:
                 return
-            fresh = distinct_records(rows)
+            # Exact copies are equal in every envelope column, so they collapse before parsing.
+            records = env.distinct()
             existing = self._existing_keys(spark, ranges)
             if existing is not None:
-                fresh = fresh.join(existing, RECORD_KEY, "left_anti")
-            fresh = fresh.select(*BRONZE_COLUMNS).sortWithinPartitions(*RECORD_KEY)
+                records = records.join(
+                    existing.toDF("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti"
+                )
+            ingestion = F.col("kafka_timestamp") if self.broker_time else F.lit(processed_at)
+            fresh = (
+                bronze_rows(records, ingestion, self.batch_id(epoch_id))
+                .sortWithinPartitions(*RECORD_KEY)
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
             valid_rows(fresh).write.mode("append").parquet(self.bronze_dir)
             if counts["invalid_rows"] > 0:
                 rejected_rows(fresh).write.mode("append").parquet(self.dead_letter_dir)
@@ -187,8 +192,7 @@ class BronzeSink:
                         int(counts["invalid_rows"]),
                     )
                 ],
-                "batch_id string, processed_at timestamp, records_in long, "
-                "valid_rows long, invalid_rows long",
+                "batch_id string, processed_at timestamp, records_in long, valid_rows long, invalid_rows long",
             )
             report.write.mode("overwrite").parquet(f"{self.report_dir}/epoch={int(epoch_id)}")
             log.info(
@@ -199,7 +203,9 @@ class BronzeSink:
                 counts["invalid_rows"],
             )
         finally:
-            rows.unpersist()
+            if fresh is not None:
+                fresh.unpersist()
+            env.unpersist()
 
 
 def start_ingest(
