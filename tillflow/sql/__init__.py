@@ -25,4 +25,19 @@ def reference_queries() -> dict[str, str]:
             continue
         body = entry.read_text().strip().rstrip(";")
         out[name[:-4]] = f"{base}\n{body}"
+    checks = [_read(f"check_{c}.sql").strip().rstrip(";") for c in CHECK_ORDER]
+    report = " UNION ALL ".join(f"SELECT * FROM ({c})" for c in checks)
+    out["validate_layers"] = f"{base}\nSELECT *, 'validate_layers' AS run_name FROM ({report})"
+    anomalies = _read("count_anomalies.sql").strip().rstrip(";")
+    out["quality_gate"] = (
+        f"{base}\nSELECT CAST(COUNT(*) AS BIGINT) AS checks,"
+        f" CAST(COUNT(*) FILTER (WHERE NOT success) AS BIGINT) AS failed_checks,"
+        f" CAST((SELECT COUNT(*) FROM ({anomalies})) AS BIGINT) AS anomalies,"
+        f" COUNT(*) FILTER (WHERE NOT success) = 0 AND (SELECT COUNT(*) FROM ({anomalies})) = 0 AS passed"
+        f" FROM ({report})"
+    )
     return out
+
+
+# The layer suites, whose union is the validation report.
+CHECK_ORDER = ["row_count", "column_exists", "not_null", "unique", "regex", "in_set", "between", "references"]

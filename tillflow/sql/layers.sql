@@ -145,6 +145,12 @@ dim_date AS (
         dayofweek(full_date) IN (0, 6) AS is_weekend
     FROM calendar
 ),
+history_runs AS (
+    SELECT k,
+           CAST(make_date(2025 + k // 12, k % 12 + 1, 1) AS DATE) AS run_date,
+           CASE WHEN k < 12 THEN CAST(make_date(2025 + k // 12, k % 12 + 1, 1) AS TIMESTAMP) END AS cutoff
+    FROM range(1, 13) t(k)
+),
 as_of AS (SELECT max(kafka_timestamp) AS ts, CAST(max(kafka_timestamp) AS DATE) AS d FROM msg),
 sel AS (
     SELECT f.*, d.full_date, s.region, s.store_name
