@@ -203,6 +203,11 @@ staged_products AS (
     QUALIFY row_number() OVER (
         PARTITION BY product_id ORDER BY transaction_timestamp DESC NULLS LAST, order_id DESC, row_hash DESC NULLS LAST) = 1
 ),
+staged_stores AS (
+    SELECT store_id, store_name, region, state, city FROM staged
+    QUALIFY row_number() OVER (
+        PARTITION BY store_id ORDER BY transaction_timestamp DESC NULLS LAST, order_id DESC) = 1
+),
 enriched AS (
     SELECT s.* EXCLUDE (source_file, file_row), p.current_unit_price AS catalog_unit_price,
            coalesce(s.unit_price <> p.current_unit_price, false) AS has_price_discrepancy
