@@ -36,8 +36,20 @@ def reference_queries() -> dict[str, str]:
         f" COUNT(*) FILTER (WHERE NOT success) = 0 AND (SELECT COUNT(*) FROM ({anomalies})) = 0 AS passed"
         f" FROM ({report})"
     )
+    for name, same in ALIASES.items():
+        out[name] = out[same]
     return out
 
 
+# Jobs whose result equals another query's: stored-table round trips and merges.
+ALIASES = {
+    "write_partitioned": "refresh_silver",
+    "merge_silver": "refresh_silver",
+    "merge_fact": "fact_sales",
+    "refresh_star": "fact_sales",
+    "write_clustered": "fact_sales",
+    "overwrite_table": "dim_store",
+}
+
 # The layer suites, whose union is the validation report.
 CHECK_ORDER = ["row_count", "column_exists", "not_null", "unique", "regex", "in_set", "between", "references"]
