@@ -195,7 +195,3 @@ def validate_layers(
     ]
     return functools.reduce(DataFrame.unionByName, parts).withColumn("run_name", F.lit(run_name))
 
-
-def report_of(report: DataFrame, suite: str, checks: set[str]) -> DataFrame:
-    """Rows of one suite and check kinds."""
-    return report.where((F.col("suite") == suite) & F.col("check").isin(list(checks)))

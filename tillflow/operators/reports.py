@@ -357,8 +357,3 @@ def revenue_moving_avg(daily: DataFrame, shown: int = 90) -> DataFrame:
     )
     return out.orderBy(F.desc("full_date")).limit(shown)
 
-
-def date_range_keys(start: dt.date, end: dt.date) -> tuple[int, int]:
-    """Inclusive ``date_key`` bounds of a date range."""
-    return int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
-

@@ -54,7 +54,3 @@ def add_lineage(parsed: DataFrame, ingestion_time, batch_id, source_system: str
         row_hash("order_id", "product_id", "store_id", "transaction_timestamp").alias("row_hash"),
     ).select(*BRONZE_COLUMNS)
 
-
-def is_valid(bronze_like: DataFrame):
-    """A message is valid when its parsed order id is present (empty text counts)."""
-    return F.col("order_id").isNotNull()
