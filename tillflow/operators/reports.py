@@ -357,3 +357,25 @@ def revenue_moving_avg(daily: DataFrame, shown: int = 90) -> DataFrame:
     )
     return out.orderBy(F.desc("full_date")).limit(shown)
 
+
+
+def late_arrivals(silver: DataFrame) -> DataFrame:
+    """Per event date: sales, late sales, their share, and the largest and mean lag.
+
+    Lag is whole seconds of ingestion minus whole seconds of event time, as in
+    the late flag; undated sales drop out.  Oldest first.
+    """
+    lag = F.unix_seconds("ingestion_timestamp") - F.unix_seconds("transaction_timestamp")
+    return (
+        silver.where(F.col("transaction_date").isNotNull())
+        .groupBy("transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.count_if("is_late_arrival").alias("late_sales"),
+            F.max(lag).alias("max_lag_seconds"),
+            F.avg(lag).alias("mean_lag_seconds"),
+        )
+        .withColumn("late_share", F.col("late_sales") / F.col("sales"))
+        .select("transaction_date", "sales", "late_sales", "late_share", "max_lag_seconds", "mean_lag_seconds")
+        .orderBy("transaction_date")
+    )

@@ -455,3 +455,8 @@ def fact_sales_staged_job(spark, tables_dir):
     fact = star.fact_sales_staged(star.price_discrepancy(L.staged, L.staged_products))
     files.write_clustered(fact, path, ["date_key", "store_key"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+def late_arrivals_job(spark, tables_dir):
+    """How late sales reach ingestion, per event date."""
+    return reports.late_arrivals(_layers(spark, tables_dir).silver)
