@@ -108,3 +108,21 @@ def test_encoded_messages_parse_back(spark):
     assert back["o1"]["transaction_timestamp"] == "2025-01-02T03:04:05.6"
     assert back["o2"]["transaction_timestamp"] == "2025-01-02T03:04:05" and back["o2"]["kafka_key"] is None
     assert json.loads(enc.where("order_id = 'o2'").first()["value"].decode())["store_id"] is None
+
+
+def test_encoded_silver_parses_back_to_silver(spark, sf001):
+    from tillflow.functions.parse import parse_utc_time
+    from tillflow.plans.layers import Layers
+    from tillflow.schemas import MESSAGE_FIELDS
+
+    silver = Layers(spark, sf001).silver
+    env = encode_events(silver).select(
+        "key", "value", F.lit("replay").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"),
+    )
+    back = parse_messages(env).withColumn("transaction_timestamp", parse_utc_time(F.col("transaction_timestamp")))
+    cols = [c for c in MESSAGE_FIELDS]
+    a = sorted(map(tuple, back.select(*cols).collect()), key=str)
+    b = sorted(map(tuple, silver.select(*cols).collect()), key=str)
+    assert a == b
+    assert back.where(F.col("kafka_key").isNull() != F.col("store_id").isNull()).count() == 0
