@@ -1,13 +1,14 @@
 """Session settings, storage locations and table access.
 
 Every job writes its tables under the shared folder that the cluster names in
-``spark.checkpoint.dir``.  The location is read from the session; nothing here
-invents a machine-local folder.
+``spark.checkpoint.dir``.  The location is read from the session.  Only a session with a
+local master, whose driver and executors are one process, may do without it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: tillflow needs a shared folder for its tables"
