@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.storage import stored
+from tillflow.llm.storage import discard, stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        done, stars = stars, stored(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "components")
+        discard(done)
         before, now = now, _state(stars)
     roots = stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)

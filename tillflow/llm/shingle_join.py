@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
-from tillflow.llm.storage import stored
+from tillflow.llm.id_filter import id_filter, may_hold
+from tillflow.llm.storage import discard, stored
 from tillflow.llm.textbytes import mix, shingle_sets, slices
 from tillflow.session import read_table
 
@@ -132,9 +133,10 @@ def _prefixes(size: int, percent: int, levels):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id"))))
             for row, data, bounds in slices(batch.column("text")):
                 sets = shingle_sets(data, bounds, size)
                 yield pa.RecordBatch.from_arrays(
@@ -186,14 +188,17 @@ def _links(texts: DataFrame, pairs: DataFrame, members: DataFrame, size: int, pe
     ``pairs`` holds (query, grp), ``members`` (grp, doc_id, part): the documents of each group in blocks.
     """
     needed = pairs.select(F.col("query").alias("doc_id")).unionByName(members.select("doc_id")).distinct()
-    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(size), "doc_id long, tokens binary"), "shingle_sets")
+    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(needed))
+    sets = stored(texts.mapInArrow(_sets(size, wanted), "doc_id long, tokens binary"), "shingle_sets")
     blocks = (
         members.join(sets, "doc_id").groupBy("grp", "part")
         .agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members"))
     )
     queries = pairs.join(sets.withColumnRenamed("doc_id", "query"), "query")
     opened = queries.join(blocks, "grp").select("query", "tokens", "members")
-    return stored(opened.mapInArrow(_opened(percent), "a long, b long"), "shingle_links")
+    links = stored(opened.mapInArrow(_opened(percent), "a long, b long"), "shingle_links")
+    discard(sets)
+    return links
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:

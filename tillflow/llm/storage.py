@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillflow.session import run_dir
 
+#: Folders written by this process, by the table that reads them.
+_WRITTEN: dict[int, tuple[DataFrame, str]] = {}
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh shared folder and read it back.
@@ -13,6 +16,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and later steps see the same rows whatever happens to the tasks that made them.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(table)] = table, path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables made by ``stored`` once nothing reads them any more."""
+    for table in tables:
+        _, path = _WRITTEN.pop(id(table))
+        jvm = table.sparkSession.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
