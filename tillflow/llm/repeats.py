@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.storage import stored
+from tillflow.llm.id_filter import split_texts
+from tillflow.llm.storage import discard, stored
 from tillflow.llm.textbytes import SpanHasher, byte_codes, mix, slices
 from tillflow.llm.tokens import partition_number
 from tillflow.session import read_table
@@ -103,9 +104,11 @@ def _repeated(positions: DataFrame, *keys: str) -> DataFrame:
 
 def _doubled(positions: DataFrame) -> DataFrame:
     """Positions whose text recurs for as many stretches as the passage length and OFFSETS allow."""
-    ranked, settled = _repeated(positions, "token"), []
+    ranked, settled = stored(_repeated(positions, "token"), "repeat_ranks"), []
+    discard(positions)
     for offset in OFFSETS:
-        ranked = stored(ranked, "repeat_ranks")
+        if settled:
+            ranked = stored(ranked, "repeat_ranks")
         settled.append(ranked.where(F.col("reach") < 2 * offset))
         later = ranked.select((F.col("place") - offset).alias("place"), F.col("rank").alias("then"))
         pairs = ranked.where(F.col("reach") >= 2 * offset).join(later, "place")
@@ -171,12 +174,18 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     mixed = spans.groupBy("rank").agg(F.count("*").alias("n"), F.min("c").alias("least")).where("n > 1 and least = 1").select("rank")
     open_ = spans.join(mixed, "rank").select("place", (F.col("c") == 1).alias("alone"))
     open_ = found.join(open_, "place").groupBy("doc_id").agg(F.collect_list(F.struct("rank", "anchor", "low", "high", "alone")).alias("anchors"))
-    passages = stored(texts.join(open_, "doc_id").mapInArrow(_passages(passage), "doc_id long, low int, key long, alone boolean"), "repeat_passages")
+    open_ = stored(open_, "repeat_open")
+    some, _ = split_texts(texts, open_.select("doc_id"))
+    passages = stored(some.join(open_, "doc_id").mapInArrow(_passages(passage), "doc_id long, low int, key long, alone boolean"), "repeat_passages")
     again = passages.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
     single = passages.where("alone").join(again, "key").select("doc_id", F.col("low").alias("start"), (F.col("low") + passage).alias("stop"))
 
     repeats = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_kept, "doc_id long, n_bytes long, removed array<array<bigint>>, kept binary")
+    repeats = stored(repeats, "repeats")
+    discard(found, spans, open_, passages)
+    some, others = split_texts(texts, repeats.select("doc_id"))
+    texts = some.join(repeats, "doc_id", "left").unionByName(others.withColumn("found", F.lit(None).cast(repeats.schema["found"].dataType)))
+    return texts.mapInArrow(_kept, "doc_id long, n_bytes long, removed array<array<bigint>>, kept binary")
 
 
 def repeat_report(spark, tables_dir: str) -> DataFrame:
