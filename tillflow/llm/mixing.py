@@ -79,7 +79,7 @@ def mix(docs: DataFrame, tokens: Column, levels: dict[str, Column], weights: dic
         whole, rest = divmod(round(target), held[leaf])
         plan.append((*leaf, int(whole), int(rest)))
     schema = ", ".join([f"{k} string" for k in keys] + ["whole int", "rest long"])
-    planned = rows.join(docs.sparkSession.createDataFrame(plan, schema), keys)
+    planned = rows.join(F.broadcast(docs.sparkSession.createDataFrame(plan, schema)), keys)  # the driver just made it: a row a source
 
     passes = planned.where("whole > 0").select("row", F.explode(F.sequence(F.lit(0), F.col("whole") - 1)).alias("epoch"), F.col("tokens").alias("taken"))
 

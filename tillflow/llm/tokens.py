@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,14 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker keeps; beyond it the store is emptied and filled again.
-KEPT_WORDS = 600_000
+#: New words after which a worker forgets those it hasn't met since the last such time.
+KEPT_WORDS = 500_000
 BATCH_CHARS = 1 << 21
 
 _ENCODERS: dict[tuple, TextEncoder] = {}
 #: A space that starts a word, and one that doesn't.
 _WORD_SPACE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,14 +50,37 @@ class TextEncoder:
         self.spaces = spaces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > KEPT_WORDS:
-            self.known.clear()
-        for i in range(0, len(words), 50_000):
-            part = words[i : i + 50_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, self.dtype).tobytes()
+        self.older: dict[str, bytes] = {}
+
+    def _atoms(self, word: str) -> list[str]:
+        """Parts whose ids make up those of ``word``: a token never joins lines, or letters and punctuation."""
+        lines = word.split("\n")
+        if len(lines) > 1 and not all(x and not x[-1].isspace() and (i == 0 or not x[0].isspace()) for i, x in enumerate(lines)):
+            return [word]
+        out = []
+        for i, line in enumerate(lines):
+            if i:
+                out.append("\n")
+            core = line.rstrip(PUNCTUATION)
+            if not core.removeprefix(" ").isalpha():
+                out.append(line)
+                continue
+            out.append(core if self.spaces or "\u03a3" in core else core.lower())  # a final capital sigma lowers by its place
+            if len(core) < len(line):
+                out.append(line[len(core) :])
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {w: self._atoms(w) for w in words}
+        atoms = list({a for p in parts.values() for a in p}.difference(self.known))
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        for i in range(0, len(atoms), 50_000):
+            some = atoms[i : i + 50_000]
+            for atom, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[atom] = array(code, e.ids).tobytes()
+        for word, p in parts.items():
+            if len(p) > 1 or p[0] != word:
+                self.known[word] = b"".join(map(self.known.__getitem__, p))
 
     def _words(self, text: str) -> list[str]:
         if not self.spaces:
@@ -68,11 +93,12 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._words(t) for t in texts]
         words = set().union(*split)
+        if len(self.known) > KEPT_WORDS:
+            self.known, self.older = {}, self.known
         new = words.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = words
-        self._learn(list(new))
+        met = new.intersection(self.older)
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        self._learn(new - met)
         ids = self.known.__getitem__
         return [b"".join(map(ids, w)) for w in split]
 
