@@ -254,7 +254,7 @@ def test_mom_growth_skips_missing_month(spark):
     assert r[3]["prev_month"] == 100.0 and r[3]["mom_growth_pct"] == 50.0
 
 
-HISTORY = [95 + i % 11 for i in range(30)]  # mean 99.6, population deviation 3.03
+HISTORY = [40, 60] * 15  # mean 50, population deviation 10
 
 
 def _counts(spark, last):
@@ -265,7 +265,7 @@ def _counts(spark, last):
 
 @pytest.mark.parametrize(
     "last,z,direction,severity",
-    [(120, 6.74, "spike", "CRITICAL"), (107, 2.44, "spike", "WARNING"), (90, -3.17, "drop", "CRITICAL"), (100, None, None, None)],
+    [(85, 3.5, "spike", "CRITICAL"), (75, 2.5, "spike", "WARNING"), (15, -3.5, "drop", "CRITICAL"), (70, None, None, None)],
 )
 def test_count_anomalies(spark, last, z, direction, severity):
     out = anomaly.count_anomalies(_counts(spark, last)).collect()
@@ -275,7 +275,7 @@ def test_count_anomalies(spark, last, z, direction, severity):
         assert len(out) == 1
         r = out[0]
         assert (r["z_score"], r["direction"], r["severity"]) == (z, direction, severity)
-        assert r["mean"] == 99.6 and r["std"] == pytest.approx(3.03, abs=0.01)
+        assert r["mean"] == 50 and r["std"] == 10
 
 
 def test_count_anomalies_constant_history_gives_no_row(spark):
@@ -293,10 +293,10 @@ def _fact_on_days(spark, counts):
 
 
 def test_daily_count_zscore_sample_deviation(spark):
-    out = anomaly.daily_count_zscore(_fact_on_days(spark, HISTORY + [120]), star.calendar(spark)).collect()
+    out = anomaly.daily_count_zscore(_fact_on_days(spark, HISTORY + [75]), star.calendar(spark)).collect()
     newest = out[0]
-    assert newest["txn_count"] == 120 and newest["flag"] == "ANOMALY"
-    assert newest["std_30d"] == 3.08 and newest["z_score"] == 6.62
+    assert newest["txn_count"] == 75 and newest["flag"] == "ANOMALY"
+    assert newest["std_30d"] == 10.17 and newest["z_score"] == 2.46
     assert len(out) == len(HISTORY) + 1 - 2
 
 

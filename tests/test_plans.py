@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tillflow.operators import reports
 from tillflow.plans import jobs, refresh
+from tillflow.plans.layers import Layers
 
 REPORTS = [
     "daily_revenue", "top_products", "category_top_products", "store_performance", "store_percentiles",
@@ -46,6 +48,7 @@ def test_date_bounds_reach_the_fact_scan(spark, sf001, name):
 
 
 def test_top_products_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.top_products_job(spark, sf001))
+    layers = Layers(spark, sf001)
+    plan = _plan(reports.product_revenue(layers.fact, layers.dim_product))  # its ranks are computed from a stored table
     fact_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "product_key" in line and "sale_key" not in line]
     assert fact_scans, plan

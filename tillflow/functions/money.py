@@ -1,7 +1,7 @@
 """Money aggregates.
 
-Amounts are doubles holding cents.  Sums and means are Spark's own double
-aggregates, which combine partially on the map side before any shuffle.
+Amounts are doubles holding cents.  They are summed as decimals, so equal totals
+compare equal whatever the order of their rows, and given back as doubles.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ def _as_col(c) -> Column:
 
 def money_sum(c) -> Column:
     """Sum of an amount column, NULLs skipped; NULL when no value is present."""
-    return F.sum(_as_col(c)).cast("double")
+    return F.sum(_as_col(c).try_cast("decimal(20,4)")).cast("double")
 
 
 def money_avg(c) -> Column:
     """Mean amount per row with a value, NULLs skipped."""
-    return F.avg(_as_col(c)).cast("double")
+    return F.try_divide(money_sum(c), F.count(_as_col(c)))

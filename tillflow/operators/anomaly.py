@@ -60,6 +60,34 @@ def count_anomalies(counts: DataFrame, lookback: int = LOOKBACK_DAYS, threshold:
     ).orderBy("date")
 
 
+def revenue_anomalies(daily: DataFrame, lookback: int = LOOKBACK_DAYS, threshold: float = STD_THRESHOLD) -> DataFrame:
+    """Days (``full_date``, ``total_revenue``) more than ``threshold`` population deviations from the
+    ``lookback`` preceding days with sales.
+
+    Days with fewer days before them, or with equal revenue on all of those, aren't scored.
+    """
+    order = Window.orderBy("full_date")  # one row per day with sales
+    prior = order.rowsBetween(-lookback, -1)
+    revenue = F.col("total_revenue")
+    scored = daily.select(
+        F.col("full_date").alias("date"),
+        revenue.alias("revenue"),
+        F.avg(revenue).over(prior).alias("mean"),
+        F.stddev_pop(revenue).over(prior).alias("std"),
+        F.row_number().over(order).alias("_day"),
+        (F.max(revenue).over(prior) > F.min(revenue).over(prior)).alias("_varied"),
+    ).where((F.col("_day") > lookback) & F.col("_varied"))
+    return (
+        scored.withColumn("z_score", (F.col("revenue") - F.col("mean")) / F.col("std"))
+        .where(F.abs("z_score") > threshold)
+        .select(
+            "date", "revenue", "mean", "std", "z_score",
+            F.when(F.col("z_score") > 0, "spike").otherwise("drop").alias("direction"),
+            F.when(F.abs("z_score") > CRITICAL_Z, "CRITICAL").otherwise("WARNING").alias("severity"),
+        )
+    )
+
+
 def daily_count_zscore(fact: DataFrame, dim_date: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Every calendar day's sale count scored against up to ``lookback`` preceding days.
 

@@ -6,6 +6,9 @@ one partition, and partitions hold ascending key ranges.  Ranking inside each
 partition, plus the number of rows in all earlier partitions, gives the global
 rank.  The only gathered data is one count per partition, a table bounded by
 the partition count.
+
+Spark picks range boundaries from a sample each time it runs a plan, so the
+partitioned rows are stored once: counts and ranks then speak of the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.session import run_dir
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -41,7 +46,9 @@ def with_global_position(
     """
     keys = rank_keys if rank_keys is not None else order
     n = _partitions(df, num_partitions)
-    parted = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    path = run_dir(df.sparkSession, "ranking")
+    df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    parted = df.sparkSession.read.parquet(path)
     sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

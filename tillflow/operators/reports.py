@@ -269,6 +269,40 @@ def filter_sales(fact, dim_date, dim_store, start, end, regions=None) -> DataFra
     return filtered_sales(fact, dim_date, dim_store, start, end, regions).select(*FACT_COLUMNS, "full_date", "region")
 
 
+def in_categories(selected: DataFrame, dim_product: DataFrame, categories: list[str] | None = None) -> DataFrame:
+    """Selected sales with the current ``category`` of their product, only those in ``categories`` if any are given.
+
+    The result goes into the headline figures, trends and rankings like any selection.  A sale without a known
+    product has no category and passes only when none is chosen.
+    """
+    named = current_products(dim_product).select("product_key", "category")
+    out = selected.join(named, "product_key", "left").select(*selected.columns, "category")
+    return out.where(F.col("category").isin(list(categories))) if categories else out
+
+
+def return_rates(silver: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units and money sold and given back per product, and the share of units that came back.
+
+    Returns aren't matched to earlier orders, so a rate can exceed 1; it is NULL without sales.
+    """
+    kind = F.lower(F.trim("event_type"))
+    sold, back = kind == "purchase", kind == "return"
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    totals = (
+        silver.where(F.col("product_id").isNotNull() & (sold | back)).groupBy("product_id")
+        .agg(
+            zero(F.sum(F.when(sold, F.col("quantity")))).cast("long").alias("units_sold"),
+            zero(money_sum(F.when(sold, F.col("total_amount")))).cast("double").alias("revenue"),
+            zero(F.sum(F.when(back, F.abs("quantity")))).cast("long").alias("units_returned"),
+            zero(money_sum(F.when(back, F.abs("total_amount")))).cast("double").alias("refunded"),
+        )
+    )
+    named = current_products(dim_product).select("product_id", "product_name", "category")
+    rate = F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold"))
+    return totals.join(named, "product_id", "left").select(
+        "product_id", "product_name", "category", "units_sold", "revenue", "units_returned", "refunded", rate.alias("return_rate"))
+
+
 def kpi_summary(selected: DataFrame) -> DataFrame:
     """Exactly one row: orders, revenue, mean amount per row and units."""
     return selected.agg(

@@ -88,13 +88,11 @@ def refresh_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver written partitioned by date through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'refresh_silver')}/silver"
-    seen_in, seen_kept = Observation("bronze_in"), Observation("silver_kept")
-    bronze = L.bronze.observe(seen_in, F.count(F.lit(1)).alias("rows"))
-    silver = clean.to_silver(bronze, L.as_of).observe(seen_kept, F.count(F.lit(1)).alias("rows"))
-    insert_new(spark, silver, path, ["order_id"], "transaction_date", ["order_id"])
-    rows_in, kept = seen_in.get["rows"], seen_kept.get["rows"]
+    insert_new(spark, clean.to_silver(L.bronze, L.as_of), path, ["order_id"], "transaction_date", ["order_id"])
+    written = files.read_partitioned(spark, path, SILVER_COLUMNS, SILVER_TYPES)
+    rows_in, kept = L.bronze.count(), written.count()
     log.info("silver refresh: %s rows in, %s kept, %s removed by dedup", rows_in, kept, rows_in - kept)
-    return files.read_partitioned(spark, path, SILVER_COLUMNS, SILVER_TYPES)
+    return written
 
 
 def surrogate_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,11 +104,10 @@ def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales fact written partitioned by date key through an insert-only merge, read back."""
     L = _layers(spark, tables_dir)
     path = f"{run_dir(spark, 'fact_sales')}/fact_sales"
-    seen = Observation("fact_rows")
-    fact = star.fact_sales(L.silver).observe(seen, F.count(F.lit(1)).alias("rows"))
-    insert_new(spark, fact, path, ["sale_key"], "date_key", ["store_key", "sale_key"])
-    log.info("fact build: %s candidate rows", seen.get["rows"])
-    return files.read_partitioned(spark, path, FACT_COLUMNS, FACT_TYPES)
+    insert_new(spark, star.fact_sales(L.silver), path, ["sale_key"], "date_key", ["store_key", "sale_key"])
+    written = files.read_partitioned(spark, path, FACT_COLUMNS, FACT_TYPES)
+    log.info("fact build: %s rows", written.count())
+    return written
 
 
 def write_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,6 +328,12 @@ def count_anomalies_job(spark, tables_dir):
     return anomaly.count_anomalies(anomaly.daily_counts(L.fact, anomaly.anomaly_cutoff(L.as_of_date)))
 
 
+def revenue_anomalies_job(spark, tables_dir):
+    """Days of unusual revenue over all of history."""
+    L = _layers(spark, tables_dir)
+    return anomaly.revenue_anomalies(reports.daily_revenue(L.fact, L.dim_date))
+
+
 def daily_count_zscore_job(spark, tables_dir):
     L = _layers(spark, tables_dir)
     return anomaly.daily_count_zscore(L.fact, L.dim_date)

@@ -29,7 +29,7 @@ from tillflow.streaming.ingest import bronze_batch, bronze_rows, valid_rows
 BATCH_RUN_ID = "backfill"
 
 # Bump when a layer's definition changes, so stored layers are rebuilt.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 INPUT_TABLES = ("sale_messages", "landed_sales")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.keys import row_hash
@@ -21,6 +21,15 @@ def decode_envelope(messages: DataFrame) -> DataFrame:
     )
 
 
+def sale_object(text: Column, schema) -> Column:
+    """``text`` read as exactly one JSON object; NULL when more, less or anything else stands there.
+
+    Spark's parser stops after the first value, so the text must also be the only element of an array.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(text, schema, {"allowNonNumericNumbers": "false"}))
+
+
 def parse_payload(decoded: DataFrame) -> DataFrame:
     """Parse ``raw_json`` against the fixed 17-field sale schema.
 
@@ -28,7 +37,7 @@ def parse_payload(decoded: DataFrame) -> DataFrame:
     NULL on its own; NULL or malformed JSON gives all fields NULL.  Unknown
     fields are ignored and survive only in ``raw_json``.
     """
-    parsed = F.from_json("raw_json", SALE_EVENT)
+    parsed = sale_object(F.col("raw_json"), SALE_EVENT)
     return decoded.select(*ENVELOPE_COLUMNS, parsed.alias("_p")).select(
         *ENVELOPE_COLUMNS, *[F.col(f"_p.{f}").alias(f) for f in SALE_FIELDS]
     )

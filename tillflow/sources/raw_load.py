@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,10 +65,11 @@ def raw_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 class FileAutoIngest:
-    """``foreachBatch`` loader: each staged file name is loaded exactly once.
+    """``foreachBatch`` loader: each record of each staged file is loaded exactly once.
 
-    A micro-batch keeps one staged copy per ``source_file`` and drops names
-    already recorded as loaded; its raw rows and its loaded-file records are
+    A record is a row number in a named export file.  A file may come in several parts, and be
+    staged again whole or in part: a micro-batch keeps one copy of each record and drops those that earlier
+    ones have read.  Its raw rows and its loaded-file records are
     written to the micro-batch's own ``epoch=`` partition with overwrite, so
     a re-run after a failure replaces rather than repeats its output.
     """
@@ -82,11 +83,14 @@ class FileAutoIngest:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         loaded_at = self.loaded_at or dt.datetime.now(dt.timezone.utc)
-        first_copy = F.min("_path").over(Window.partitionBy("source_file"))
-        files = batch.withColumn("_first", first_copy).where(F.col("_path") == F.col("_first")).drop("_first")
+        record = ["source_file", "file_row"]
+        files = batch.dropDuplicates(record)
         if has_data_files(spark, self.loaded_dir):
-            done = spark.read.parquet(self.loaded_dir).where(F.col("epoch") != int(epoch_id)).select("source_file")
-            files = files.join(done, "source_file", "left_anti")
+            again = spark.read.parquet(self.loaded_dir).where(F.col("epoch") != int(epoch_id)).select("source_file").distinct()
+            for path in (self.raw_dir, self.skipped_dir):
+                if has_data_files(spark, path):
+                    done = spark.read.parquet(path).where(F.col("epoch") != int(epoch_id)).select(*record)
+                    files = files.join(done.join(again, "source_file", "left_semi"), record, "left_anti")
         files = files.cache()
         try:
             names = files.select("source_file", "_path").distinct()

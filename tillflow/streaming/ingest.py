@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import BRONZE_COLUMNS, ENVELOPE, RECORD_KEY
-from tillflow.session import path_exists
-from tillflow.sources.envelope import add_lineage, parse_messages
+from tillflow.session import has_data_files, path_exists
+from tillflow.sources.envelope import add_lineage, parse_messages, sale_object
 
 log = logging.getLogger(__name__)
 
@@ -150,7 +150,7 @@ class BronzeSink:
         fresh = None
         try:
             # Validity needs only the order id; malformed JSON gives NULL as in the full parse.
-            order_id = F.from_json(F.col("value").cast("string"), "order_id string").getField("order_id")
+            order_id = sale_object(F.col("value").cast("string"), "order_id string").getField("order_id")
             # One small aggregate: a row per (topic, partition), bounded by the topic's partitions.
             ranges = (
                 env.groupBy(F.col("topic").alias("source_topic"), F.col("partition").alias("kafka_partition"))
@@ -233,7 +233,7 @@ def run_available(
     sink: BronzeSink,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    timeout_seconds: int = 3600,
+    timeout_seconds: int | None = None,
 ) -> StreamingQuery:
     """Ingest everything that has landed so far, then stop (a backfill or catch-up run)."""
     q = start_ingest(
@@ -281,5 +281,11 @@ def batch_report(spark: SparkSession, report_dir: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Read a Bronze (or dead-letter) table, tolerating columns added over time."""
+    """Read a Bronze (or dead-letter) table, tolerating columns added over time.
+
+    A table that no micro-batch has written to yet is empty.
+    """
+    if not has_data_files(spark, bronze_dir):
+        nothing = spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+        return bronze_rows(nothing, F.col("kafka_timestamp"), "")
     return spark.read.option("mergeSchema", "true").parquet(bronze_dir)
