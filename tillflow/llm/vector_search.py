@@ -22,7 +22,7 @@ NEIGHBOURS = 20
 #: Vectors that the centroids are fitted to, at most; every vector is indexed.
 FIT_VECTORS = 20_000
 #: A query looks at cells holding so many distinct vectors, or this share of all if that is more.
-LEAST_VISITED, VISITED_SHARE = 2000, 0.5
+LEAST_VISITED, VISITED_SHARE = 2000, 0.65
 BLOCK_VECTORS, BLOCK_QUERIES = 2048, 256
 
 
