@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +20,16 @@ from pyspark.sql import functions as F
 #: New words after which a worker forgets those it hasn't met since the last such time.
 KEPT_WORDS = 500_000
 BATCH_CHARS = 1 << 21
+#: New words that the library gets in one text.
+LINE_WORDS = 500
 
 _ENCODERS: dict[tuple, TextEncoder] = {}
 #: A space that starts a word, and one that doesn't.
 _WORD_SPACE = re.compile(r" (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: A full stop or comma that doesn't follow a letter or digit, and a line end next to other white space.
+_JOINED_MARK = re.compile(r"[.,](?<![^\W_][.,])")
+_JOINED_LINE = re.compile(r"\n(?:(?<!\S\n)|(?!\S))")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,46 +52,41 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.spaces = spaces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.mark = "\n" if spaces else "."  # never part of a word's tokens
+        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _atoms(self, word: str) -> list[str]:
-        """Parts whose ids make up those of ``word``: a token never joins lines, or letters and punctuation."""
-        lines = word.split("\n")
-        if len(lines) > 1 and not all(x and not x[-1].isspace() and (i == 0 or not x[0].isspace()) for i, x in enumerate(lines)):
-            return [word]
-        out = []
-        for i, line in enumerate(lines):
-            if i:
-                out.append("\n")
-            core = line.rstrip(PUNCTUATION)
-            if not core.removeprefix(" ").isalpha():
-                out.append(line)
-                continue
-            out.append(core if self.spaces or "\u03a3" in core else core.lower())  # a final capital sigma lowers by its place
-            if len(core) < len(line):
-                out.append(line[len(core) :])
-        return out
+    def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(e.ids, self.dtype)
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: self._atoms(w) for w in words}
-        atoms = list({a for p in parts.values() for a in p}.difference(self.known))
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        for i in range(0, len(atoms), 50_000):
-            some = atoms[i : i + 50_000]
-            for atom, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[atom] = array(code, e.ids).tobytes()
-        for word, p in parts.items():
-            if len(p) > 1 or p[0] != word:
-                self.known[word] = b"".join(map(self.known.__getitem__, p))
+        """Ask the library for the ids of ``words``: purely alphabetic ones in long lines, the others one by one."""
+        plain = [w for w in words if w.removeprefix(" ").isalpha()]
+        others = list(words.difference(plain))
+        lines = [plain[i : i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
+        for line, ids in zip(lines, self._encoded([self.mark.join([*line, ""]) for line in lines])):
+            ends = np.flatnonzero(ids == self.mark_id).tolist()
+            if len(ends) != len(line):  # letters that are none to the library
+                others += line
+                continue
+            held, size = ids.tobytes(), self.dtype.itemsize
+            for word, a, b in zip(line, [-1, *ends], ends):
+                self.known[word] = held[(a + 1) * size : b * size]
+        self.known.update(zip(others, (ids.tobytes() for ids in self._encoded(others))))
 
     def _words(self, text: str) -> list[str]:
+        """Parts of ``text`` whose ids in a row are those of the text."""
+        if "\0" in text:
+            return [text]
+        if not _JOINED_MARK.search(text):  # a mark after a letter or digit starts a token of its own
+            text = text.replace(".", "\0.").replace(",", "\0,")
         if not self.spaces:
-            return text.replace("\n", " ").split(" ")
-        if _LOOSE_SPACE.search(text):
-            first, *rest = _WORD_SPACE.split(text)
-            return [first, *(" " + w for w in rest)]
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
+            return text.replace("\n", "\0").replace(" ", "\0").split("\0")
+        if not _JOINED_LINE.search(text):
+            text = text.replace("\n", "\0\n\0")
+        return (_WORD_SPACE.sub("\0 ", text) if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ")).split("\0")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self._words(t) for t in texts]
