@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -77,3 +78,12 @@ def test_sql_models_refresh_raises_on_repeated_orders(spark, sf001):
     wh = refresh.Warehouse(run_dir(spark, "test_sql_models"))
     with pytest.raises(refresh.QualityGateError, match="unique_stg_transactions_order_id"):
         refresh.sql_models_refresh(spark, L.landed, wh, L.as_of_staged, L.as_of_staged.date())
+
+
+def test_only_complete_layers_are_read(spark, sf001):
+    L = Layers(spark, sf001)
+    name = f"test_{uuid.uuid4().hex}"
+    unfinished = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{L.store_dir}/{name}/0")  # as another session leaves it while it writes
+    assert L._stored(name, lambda: spark.range(5)).count() == 5
+    assert L._stored(name, lambda: spark.range(7)).count() == 5

@@ -84,10 +84,13 @@ def _unique(suite: str, df: DataFrame, column: str) -> DataFrame:
 
 def _relationship(suite: str, df: DataFrame, column: str, ref: DataFrame, ref_column: str) -> DataFrame:
     """Rows with a non-NULL key, and those whose key is missing from the reference."""
-    keys = df.select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+    keys = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     ref_keys = ref.select(F.col(ref_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     flagged = keys.join(ref_keys.withColumn("_hit", F.lit(True)), "_k", "left")
-    agg = flagged.agg(F.count(F.lit(1)).alias("evaluated"), F.count_if(F.col("_hit").isNull()).alias("failed"))
+    agg = flagged.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("evaluated"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("failed"),
+    )
     return agg.select(_row(suite, "relationships", column, F.col("evaluated"), F.col("failed")).alias("r")).select("r.*")
 
 

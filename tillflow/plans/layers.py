@@ -14,31 +14,50 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import inspect
+import sys
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow import schemas
+from tillflow.functions import keys, money, parse, text
 from tillflow.operators import clean, star
 from tillflow.session import ensure_utc, path_exists, read_table, shared_dir
+from tillflow.sources import envelope, raw_load
 from tillflow.sources.raw_load import bulk_load
+from tillflow.streaming import ingest
 from tillflow.streaming.ingest import bronze_batch, bronze_rows, valid_rows
 
 BATCH_RUN_ID = "backfill"
 
-# Bump when a layer's definition changes, so stored layers are rebuilt.
-LAYOUT_VERSION = "3"
-
 INPUT_TABLES = ("sale_messages", "landed_sales")
 
 
+@cache
+def definition_version() -> str:
+    """Key of the code that defines the layers: when it changes, stored layers are rebuilt."""
+    modules = (sys.modules[__name__], schemas, keys, money, parse, text, clean, star, envelope, raw_load, ingest)
+    return hashlib.sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()
+
+
+def complete_children(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path`` that hold a completely written table, by name."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+    return [f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def input_signature(spark: SparkSession, tables_dir: str) -> str:
     """Key of an input snapshot: paths, sizes and modification times of the input files."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [LAYOUT_VERSION]
+    parts = [definition_version()]
     for name in INPUT_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = p.getFileSystem(conf)
@@ -67,15 +86,21 @@ class Layers:
         return f"{shared_dir(self.spark)}/tillflow/layers/{input_signature(self.spark, self.tables_dir)}"
 
     def _stored(self, name: str, build: Callable[[], DataFrame], sort_by: tuple[str, ...] = ()) -> DataFrame:
-        """The layer ``name``: built and written once per input snapshot, then read back."""
+        """The layer ``name``: built and written once per input snapshot, then read back.
+
+        Each session writes to a folder of its own, and only complete ones are read, so sessions
+        that build a layer at the same time don't disturb each other.
+        """
         if not self.stored:
             return build()
-        path = f"{self.store_dir}/{name}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            df = build()
-            if sort_by:
-                df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-            df.write.mode("overwrite").parquet(path)
+        complete = complete_children(self.spark, f"{self.store_dir}/{name}")
+        if complete:
+            return self.spark.read.parquet(complete[0])
+        df = build()
+        if sort_by:
+            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        path = f"{self.store_dir}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     # --------------------------------------------------------------- inputs

@@ -177,50 +177,50 @@ def refresh_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ SQL-path models
 
 
-def _null_test(name: str, df: DataFrame, col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(col).isNull()).alias("failed")).select(F.lit(name).alias("test"), "failed")
+def _table_tests(name: str, df: DataFrame, columns: list[str], unique: str | None = None, **failing) -> DataFrame:
+    """All tests of one table in one scan: no NULL in ``columns``, no repeats in ``unique``, no row that is ``failing``.
 
-
-def _unique_test(name: str, df: DataFrame, col: str) -> DataFrame:
-    """Failed rows: the values that occur more than once."""
-    dup = df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
-    return dup.agg(F.count(F.lit(1)).alias("failed")).select(F.lit(name).alias("test"), "failed")
-
-
-def _relationship_test(name: str, child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    orphans = child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failed")).select(F.lit(name).alias("test"), "failed")
+    The uniqueness test fails once for each value that occurs more than once.
+    """
+    rows = {f"not_null_{name}_{c}": F.col(c).isNull() for c in columns} | failing
+    counts = [F.count_if(condition).alias(test) for test, condition in rows.items()]
+    totals = [F.sum(test).alias(test) for test in rows]
+    if unique:
+        test = f"unique_{name}_{unique}"
+        df = df.groupBy(F.col(unique).alias("_value")).agg(F.count(F.lit(1)).alias("_n"), *counts)
+        found = df.agg(F.count_if(F.col("_value").isNotNull() & (F.col("_n") > 1)).alias(test), *totals)
+    else:
+        found = df.agg(*counts)
+    return found.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("test"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("failed")) for c in found.columns
+    ])).alias("_t")).select("_t.*")
+
+
+def _relationship_test(child: DataFrame, col: str, parent: DataFrame) -> DataFrame:
+    """Fact rows whose key the dimension lacks, counted per key before the join."""
+    used = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    orphans = used.join(parent.select(col), col, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failed")).select(
+        F.lit(f"relationships_fact_sales_{col}").alias("test"), "failed"
+    )
 
 
 def model_tests(raw, staged, products, stores, dim_product, dim_store, dim_date, fact) -> DataFrame:
     """The SQL-path model tests as (test, failed, success) rows."""
-    tests = []
-    for src, df in (("raw_sales", raw), ("stg_transactions", staged)):
-        for c in ("order_id", "product_id", "store_id"):
-            tests.append(_null_test(f"not_null_{src}_{c}", df, c))
-    tests.append(_unique_test("unique_stg_transactions_order_id", staged, "order_id"))
-    for name, df, c in (("stg_products", products, "product_id"), ("stg_stores", stores, "store_id")):
-        tests.append(_null_test(f"not_null_{name}_{c}", df, c))
-        tests.append(_unique_test(f"unique_{name}_{c}", df, c))
-    for name, df, c in (
-        ("fact_sales", fact, "sale_key"),
-        ("dim_product", dim_product, "product_key"),
-        ("dim_store", dim_store, "store_key"),
-        ("dim_date", dim_date, "date_key"),
-    ):
-        tests.append(_null_test(f"not_null_{name}_{c}", df, c))
-        tests.append(_unique_test(f"unique_{name}_{c}", df, c))
-    for c, parent in (("product_key", dim_product), ("store_key", dim_store), ("date_key", dim_date)):
-        tests.append(_null_test(f"not_null_fact_sales_{c}", fact, c))
-        tests.append(_relationship_test(f"relationships_fact_sales_{c}", fact, c, parent, c))
-    tests.append(
-        fact.agg(F.count_if(F.col("total_amount") < 0).alias("failed")).select(
-            F.lit("assert_positive_revenue").alias("test"), "failed"
-        )
-    )
+    ids = ["order_id", "product_id", "store_id"]
+    dimensions = {"product_key": dim_product, "store_key": dim_store, "date_key": dim_date}
+    tests = [
+        _table_tests("raw_sales", raw, ids),
+        _table_tests("stg_transactions", staged, ids, "order_id"),
+        _table_tests("stg_products", products, ["product_id"], "product_id"),
+        _table_tests("stg_stores", stores, ["store_id"], "store_id"),
+        _table_tests("fact_sales", fact, ["sale_key", *dimensions], "sale_key", assert_positive_revenue=F.col("total_amount") < 0),
+    ]
+    for key, dimension in dimensions.items():
+        tests.append(_table_tests(f"dim_{key.removesuffix('_key')}", dimension, [key], key))
+        tests.append(_relationship_test(fact, key, dimension))
     out = functools.reduce(DataFrame.unionByName, tests)
-    return out.select("test", F.col("failed").cast("long"), (F.col("failed") == 0).alias("success"))
+    return out.select("test", "failed", (F.col("failed") == 0).alias("success"))
 
 
 def sql_models_refresh(
