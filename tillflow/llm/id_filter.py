@@ -45,7 +45,7 @@ def id_filter(ids: DataFrame) -> np.ndarray:
     """A bit table of fixed size that holds all of ``ids`` and few others, so texts needn't be shuffled to find them."""
     blocks = np.zeros((1 << (FILTER_BITS - BLOCK_BITS - 3), 1 << BLOCK_BITS), np.uint8)
     parts = ids.mapInArrow(_marked_blocks, "block int, cells binary").repartition("block")
-    for row in parts.mapInArrow(_merged_blocks, "block int, cells binary").toLocalIterator():
+    for row in parts.mapInArrow(_merged_blocks, "block int, cells binary").collect():  # at most 4 MB
         blocks[row["block"]] = np.frombuffer(row["cells"], np.uint8)
     return blocks.ravel()
 

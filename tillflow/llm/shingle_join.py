@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
-from tillflow.llm.id_filter import id_filter, may_hold
+from tillflow.llm.id_filter import split_texts
 from tillflow.llm.storage import discard, stored
 from tillflow.llm.textbytes import mix, shingle_sets, slices
 from tillflow.session import read_table
@@ -85,29 +85,33 @@ def _profiles(size: int):
     return run
 
 
-def _summed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells").to_pylist()):
-            part = np.frombuffer(cells, np.uint8)
-            total[block] = total.get(block, 0) + part.astype(np.int64)
-    yield pa.RecordBatch.from_pydict({
-        "block": pa.array(list(total), pa.int32()), "cells": pa.array([x.tobytes() for x in total.values()], pa.binary())})
+def _levels(mean: float):
+    """Per block of cells, summed over all tasks: 0 for the usual load and one more for each doubling beyond it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, cells in zip(batch.column("block").to_pylist(), batch.column("cells").to_pylist()):
+                total[block] = total.get(block, 0) + np.frombuffer(cells, np.uint8).astype(np.int64)
+        for block, cells in total.items():
+            over = np.maximum(cells - mean, 1) / (6 * np.sqrt(mean) + 8)
+            level = np.clip(np.ceil(np.log2(over)), 0, 31).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "cells": pa.array([level.tobytes()], pa.binary())})
+
+    return run
 
 
 def _commonness(profiles: DataFrame) -> np.ndarray:
-    """A level per cell, 0 for the usual load and one more for each doubling beyond it.
+    """A level of commonness per cell, in one byte.
 
-    The table has the same size for any corpus.  It only orders shingles; every order gives the same result.
+    The table has the same size (4 MB) for any corpus.  It only orders shingles; every order gives the same result.
     """
-    cells = np.zeros((1 << (CELL_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.int64)
+    levels = np.zeros((1 << (CELL_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.uint8)
+    mean = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) / levels.size
     parts = profiles.where("block is not null").select("block", "cells").repartition("block")
-    for row in parts.mapInArrow(_summed_blocks, "block int, cells binary").toLocalIterator():
-        cells[row["block"]] = np.frombuffer(row["cells"], np.int64)
-    cells = cells.ravel()
-    mean = cells.mean()
-    over = np.maximum(cells - mean, 1) / (6 * np.sqrt(mean) + 8)
-    return np.clip(np.ceil(np.log2(over)), 0, 31).astype(np.uint8)
+    for row in parts.mapInArrow(_levels(mean), "block int, cells binary").collect():
+        levels[row["block"]] = np.frombuffer(row["cells"], np.uint8)
+    return levels.ravel()
 
 
 def _prefixes(size: int, percent: int, levels):
@@ -124,8 +128,9 @@ def _prefixes(size: int, percent: int, levels):
                     tokens.append(s[np.argsort(level, kind="stable")[:kept]] if level.any() else s[:kept])
                     sizes.append((kept, len(s)))
                 kept, n = np.array(sizes).T
+                # six bytes tell tokens apart and travel lighter than eight
                 yield pa.RecordBatch.from_pydict({
-                    "token": np.concatenate(tokens).view(np.int64),
+                    "token": (np.concatenate(tokens) >> np.uint64(16)).view(np.int64),
                     "grp": np.repeat(groups[row : row + len(n)], kept),
                     "n": np.repeat(n, kept).astype(np.int32),
                 })
@@ -133,18 +138,6 @@ def _prefixes(size: int, percent: int, levels):
     return run
 
 
-def _sets(size: int, wanted):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column("doc_id"))))
-            for row, data, bounds in slices(batch.column("text")):
-                sets = shingle_sets(data, bounds, size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "tokens"])
-
-    return run
-
-
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Common elements of two sorted arrays without repeats."""
     if len(a) > len(b):
@@ -156,27 +149,29 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[at] == a).sum())
 
 
-def _opened(percent: int):
+def _opened(size: int, percent: int):
     """Bound each query against its group's token union; open the group only if a member can qualify."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, sets, union = None, [], np.zeros(0, np.uint64)
         for batch in batches:
+            queries, groups = batch.column("query").to_pylist(), batch.column("members")
             a, b = [], []
-            unions: dict[tuple, np.ndarray] = {}
-            for query, tokens, members in zip(*(batch.column(c) for c in ("query", "tokens", "members"))):
-                q = np.frombuffer(tokens.as_buffer(), np.uint64)
-                docs = [(m["doc_id"], np.frombuffer(m["tokens"], np.uint64)) for m in members.as_py()]
-                if len(docs) > 1:
-                    key = tuple(d for d, _ in docs)
-                    if key not in unions:
-                        unions = {key: np.unique(np.concatenate([s for _, s in docs]))}
-                    if (100 + percent) * _overlap(q, unions[key]) < percent * (len(q) + min(len(s) for _, s in docs)):
+            for row, data, bounds in slices(batch.column("text")):
+                for at, q in enumerate(shingle_sets(data, bounds, size), row):
+                    members = groups[at].values
+                    ids = members.field("doc_id").to_pylist()
+                    if ids != key:  # rows of one group follow each other
+                        key = ids
+                        sets = [s for _, d, e in slices(members.field("text")) for s in shingle_sets(d, e, size)]
+                        union = np.unique(np.concatenate(sets)) if len(sets) > 1 else sets[0]
+                    if (100 + percent) * _overlap(q, union) < percent * (len(q) + min(len(s) for s in sets)):
                         continue
-                for doc, s in docs:
-                    if min(len(q), len(s)) * 100 >= percent * max(len(q), len(s)) and (100 + percent) * _overlap(q, s) >= percent * (len(q) + len(s)):
-                        a.append(query.as_py())
-                        b.append(doc)
-                        break  # the members of a group are connected already
+                    for doc, s in zip(key, sets):
+                        if min(len(q), len(s)) * 100 >= percent * max(len(q), len(s)) and (100 + percent) * _overlap(q, s) >= percent * (len(q) + len(s)):
+                            a.append(queries[at])
+                            b.append(doc)
+                            break  # the members of a group are connected already
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
@@ -185,19 +180,21 @@ def _opened(percent: int):
 def _links(texts: DataFrame, pairs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between each query and the first qualifying member per block of its group.
 
-    ``pairs`` holds (query, grp), ``members`` (grp, doc_id, part): the documents of each group in blocks.
+    ``pairs`` holds (query, grp), ``members`` (grp, doc_id) with one document per group, or (grp, doc_id, part)
+    with the documents of each group in blocks.  Texts travel rather than their shingle sets, which are larger.
     """
     needed = pairs.select(F.col("query").alias("doc_id")).unionByName(members.select("doc_id")).distinct()
-    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(needed))
-    sets = stored(texts.mapInArrow(_sets(size, wanted), "doc_id long, tokens binary"), "shingle_sets")
-    blocks = (
-        members.join(sets, "doc_id").groupBy("grp", "part")
-        .agg(F.collect_list(F.struct("doc_id", "tokens")).alias("members"))
-    )
-    queries = pairs.join(sets.withColumnRenamed("doc_id", "query"), "query")
-    opened = queries.join(blocks, "grp").select("query", "tokens", "members")
-    links = stored(opened.mapInArrow(_opened(percent), "a long, b long"), "shingle_links")
-    discard(sets)
+    held = stored(split_texts(texts, needed)[0], "shingle_texts")
+    blocks = members.join(held, "doc_id")
+    member = F.struct("doc_id", "text")
+    if "part" in members.columns:
+        blocks = blocks.groupBy("grp", "part").agg(F.collect_list(member).alias("members"))
+    else:
+        blocks = blocks.select("grp", F.array(member).alias("members"))
+    queries = pairs.join(held.withColumnRenamed("doc_id", "query"), "query")
+    opened = queries.join(blocks, "grp").select("query", "text", "members")
+    links = stored(opened.mapInArrow(_opened(size, percent), "a long, b long"), "shingle_links")
+    discard(held)
     return links
 
 
@@ -218,11 +215,15 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     alike = stored(alike, "shingle_classes")
 
     # groups: what links to the leader of a shared min-hash
-    keyed = alike.select("rep", F.posexplode("min_hashes").alias("k", "h"))
-    leaders = keyed.groupBy("k", "h").agg(F.min("rep").alias("grp"), F.count("*").alias("c")).where("c > 1")
-    led = keyed.join(leaders, ["k", "h"]).where("rep <> grp").select(F.col("rep").alias("query"), "grp").distinct()
+    keyed = alike.select("rep", "n_shingles", F.posexplode("min_hashes").alias("k", "h"))
+    leaders = keyed.groupBy("k", "h").agg(F.min(F.struct("rep", "n_shingles")).alias("lead"), F.count("*").alias("c")).where("c > 1")
+    led = (
+        keyed.join(leaders, ["k", "h"])
+        .where(f"rep <> lead.rep and 100 * least(n_shingles, lead.n_shingles) >= {percent} * greatest(n_shingles, lead.n_shingles)")
+        .select(F.col("rep").alias("query"), F.col("lead.rep").alias("grp")).distinct()
+    )
     led = stored(led, "shingle_led")
-    lead = led.select("grp").distinct().select("grp", F.col("grp").alias("doc_id"), F.lit(0).alias("part"))
+    lead = led.select("grp").distinct().select("grp", F.col("grp").alias("doc_id"))
     near = _links(texts, led, lead, size, percent)
     groups = connected_components(near)
     grouped = stored(
