@@ -235,8 +235,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
 
     # the matrix: rare tokens by group, and groups that share enough of them
     levels = docs.sparkSession.sparkContext.broadcast(_commonness(profiles))
+    alone = grouped.where("doc_id = grp").select("doc_id")
+    grouped_texts, other_texts = split_texts(texts, rows.select("doc_id").join(alone, "doc_id", "left_anti"))
     matrix = (
-        texts.join(grouped.select("doc_id", "grp"), "doc_id").select("grp", "text")
+        grouped_texts.join(grouped.select("doc_id", "grp"), "doc_id").select("grp", "text")
+        .unionByName(other_texts.select(F.col("doc_id").alias("grp"), "text"))  # each is its own group
         .mapInArrow(_prefixes(size, percent, levels), "token long, grp long, n int")
         .repartition("token").groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     )
