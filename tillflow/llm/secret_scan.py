@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import read_table
@@ -22,8 +22,11 @@ SURE = 0.5
 
 #: Long runs with a digit or an upper-case letter inside, and up to three words before them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]|[A-Z0-9+/_\-]*+[a-z+/_\-]++[A-Z])[A-Za-z0-9+/_\-]{16,}+={0,2}"
-FINDING = rf"(?<!\S)(?:\S++\s++){{0,3}}?\S*?{CANDIDATE}"
-LAST = r"([A-Za-z0-9+/_\-]{16,}={0,2})\z"
+#: A match starts at a word or where the last one ended, and takes along the candidates that only marks part from its first one.
+FINDING = rf"(?:(?<!\S)|\G)(?:\S++\s++){{0,3}}?\S*?{CANDIDATE}(?:[^\s\p{{L}}\p{{N}}+/_\-]*+{CANDIDATE})*+"
+FIRST = rf"(?s)\A(.*?){CANDIDATE}"
+#: Characters before a later candidate of a match that count as its words, so long lists don't repeat long texts.
+NEAR = 200
 
 #: Words that people join into names, paths and placeholders.
 DICTIONARY = [
@@ -102,16 +105,28 @@ def fit_findings(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Pipeli
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(_features(rows))
 
 
+def _candidates(text: str) -> Column:
+    """Every candidate of a text as (words, candidate).
+
+    In ``name=key`` or ``key,key`` the later ones have the words before the first, and that one, before them.
+    """
+    found = F.transform(F.regexp_extract_all(text, F.lit(FINDING), F.lit(0)), lambda f: F.struct(
+        F.regexp_extract(f, FIRST, 1).alias("words"),
+        F.right(F.regexp_extract(f, FIRST, 0), F.lit(NEAR)).alias("near"),
+        F.regexp_extract_all(f, F.lit(CANDIDATE), F.lit(0)).alias("held"),
+    ))
+    return F.flatten(F.transform(found, lambda f: F.transform(f["held"], lambda c, i: F.struct(
+        F.when(i == 0, f["words"]).otherwise(f["near"]).alias("words"), c.alias("candidate")))))
+
+
 def find_secrets(docs: DataFrame, model: PipelineModel, path: str = "source") -> DataFrame:
     """One row per candidate: doc_id, place (its number in the text), words, candidate, probability, is_secret.
 
-    Texts are searched whole.  Null and empty texts have no candidates; repeated rows are each searched.
+    Texts are searched whole, also within runs without white space.  Null and empty texts have no candidates;
+    repeated rows are each searched.
     """
-    found = (
-        docs.select("doc_id", F.col(path).alias("path"), F.posexplode(F.regexp_extract_all("text", F.lit(FINDING), F.lit(0))).alias("place", "found"))
-        .withColumn("candidate", F.regexp_extract("found", LAST, 1))
-        .withColumn("words", F.expr("left(found, length(found) - length(candidate))"))
-    )
+    found = docs.select("doc_id", F.col(path).alias("path"), F.posexplode(_candidates("text")).alias("place", "found")).select(
+        "doc_id", "path", "place", "found.*")
     scored = model.transform(_features(found)).withColumn("probability", vector_to_array("probability")[1])
     return scored.select("doc_id", "place", "words", "candidate", "probability", (F.col("probability") >= SURE).alias("is_secret"))
 
