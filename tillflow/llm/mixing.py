@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.repeated_rows import by_id
 from tillflow.session import read_table
 
 SEED = 17
@@ -113,8 +114,10 @@ def mixed_documents(spark, tables_dir: str) -> DataFrame:
 def mix_stage(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Nine tenths of the corpus in the wanted proportions as far as it allows, no document twice.
 
-    Documents are chosen by their ids and kept whole.
+    Documents are chosen by their ids and kept whole.  Of rows that repeat both doc_id and text one takes part.
+    Rows without a doc_id can't be chosen and all stay, beside the nine tenths.
     """
-    light = docs.select("doc_id", "lang", "source", _words().alias("words"))
+    named, unnamed = by_id(docs)
+    light = named.select("doc_id", "lang", "source", _words().alias("words"))
     chosen = mix(light, F.col("words"), _levels(), WEIGHTS, share=0.9, epochs=1).select("row.doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi")
+    return named.join(chosen, "doc_id", "left_semi").unionByName(unnamed)

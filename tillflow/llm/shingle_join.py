@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
 from tillflow.llm.id_filter import split_texts
+from tillflow.llm.repeated_rows import by_id
 from tillflow.llm.storage import discard, stored
 from tillflow.llm.textbytes import mix, shingle_sets, slices
 from tillflow.session import read_table
@@ -279,6 +280,10 @@ def near_copies(spark, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents without near copies: of each component the one with the smallest id stays."""
+    """The documents without near copies: of each component the one with the smallest id stays.
+
+    Of rows that repeat both doc_id and text one stays.  Rows without a doc_id aren't compared and all stay.
+    """
     kept = jaccard_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    named, unnamed = by_id(docs)
+    return named.join(kept, "doc_id", "left_semi").unionByName(unnamed)
