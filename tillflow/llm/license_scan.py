@@ -28,6 +28,8 @@ WEIGHTS = mix(np.arange(1, NOTICE_RUN + 1, dtype=np.uint64) * np.uint64(BASE)) |
 ITSELF = 0
 #: Words that may be lost or added between two parts of a quoted notice.
 DRIFT = 8
+#: Up to so many runs of license texts are sent to every task; more are joined by shuffling.
+SENT_RUNS = 200_000
 #: Share of a notice's runs that a quote must hold.
 QUOTED = 0.6
 
@@ -114,7 +116,8 @@ def _template_runs(spark: SparkSession, templates: list[Template]) -> DataFrame:
         if not runs:
             raise ValueError(f"too few words for a {t.kind}: {t.text!r}")
         rows += [(h, i, at, t.label, t.kind, len(runs), len(words)) for at, h in enumerate(runs)]
-    return spark.createDataFrame(rows, "hash long, template int, at long, label string, kind string, runs int, words int")
+    table = spark.createDataFrame(rows, "hash long, template int, at long, label string, kind string, runs int, words int")
+    return F.broadcast(table) if len(rows) <= SENT_RUNS else table
 
 
 def license_spans(docs: DataFrame, templates: list[Template]) -> DataFrame:
