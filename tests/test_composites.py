@@ -85,5 +85,5 @@ def test_only_complete_layers_are_read(spark, sf001):
     name = f"test_{uuid.uuid4().hex}"
     unfinished = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unfinished.parquet(f"{L.store_dir}/{name}/0")  # as another session leaves it while it writes
-    assert L._stored(name, lambda: spark.range(5)).count() == 5
-    assert L._stored(name, lambda: spark.range(7)).count() == 5
+    assert L.stored_layer(name, lambda: spark.range(5)).count() == 5
+    assert L.stored_layer(name, lambda: spark.range(7)).count() == 5

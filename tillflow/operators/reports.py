@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.keys import date_key
 from tillflow.functions.money import money_avg, money_sum
 from tillflow.operators.ranking import ntile_of, with_global_position
 from tillflow.schemas import FACT_COLUMNS
@@ -280,6 +281,29 @@ def in_categories(selected: DataFrame, dim_product: DataFrame, categories: list[
     return out.where(F.col("category").isin(list(categories))) if categories else out
 
 
+def sales_by_version(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Orders, units and revenue of each product version, over the dates it was valid on.
+
+    A version is valid from ``effective_from`` to before ``effective_to``; the first one also takes earlier sales.
+    Versions without sales have zeros.  Undated sales and sales of unknown products are left out.  Sales are summed per
+    product and day before they meet the versions, so a product with very many sales brings one row a day.
+    """
+    days = fact.where(F.col("date_key").isNotNull()).groupBy("product_key", "date_key").agg(
+        _orders().alias("orders"), _units().alias("units"), F.sum(F.col("total_amount").try_cast("decimal(20,4)")).alias("revenue"))
+    day = lambda c: date_key(F.col(c))
+    since = F.when(F.col("version") == 1, F.lit(0)).otherwise(day("effective_from"))
+    valid = (F.col("date_key") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("date_key") < F.col("_until")))
+    versions = history.withColumn("_since", since).withColumn("_until", day("effective_to"))
+    named = ["product_id", "version", "product_name", "category", "current_unit_price", "effective_from", "effective_to"]
+    total = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    return (
+        versions.join(days.withColumnRenamed("product_key", "_sold"), (F.col("product_key") == F.col("_sold")) & valid, "left")
+        .where(F.col("product_id").isNotNull())
+        .groupBy(*named)
+        .agg(total("orders", "long").alias("total_orders"), total("units", "long").alias("total_units"), total("revenue", "double").alias("total_revenue"))
+    )
+
+
 def return_rates(silver: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units and money sold and given back per product, and the share of units that came back.
 
@@ -332,7 +356,8 @@ def top_n_products(
 
     The region selection is ignored unless ``regions`` (with ``dim_store``) is given.
     """
-    sel = fact.where(
+    # a selection made before may hold attributes that are joined again here
+    sel = fact.select("date_key", "store_key", "product_key", "total_amount").where(
         F.col("date_key").between(int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d")))
     ).join(dim_date.select("date_key", "full_date"), "date_key").where(F.col("full_date").between(F.lit(start), F.lit(end)))
     if regions and dim_store is not None:

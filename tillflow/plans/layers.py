@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions import keys, money, parse, text
 from tillflow.operators import clean, star
-from tillflow.session import ensure_utc, path_exists, read_table, shared_dir
+from tillflow.session import complete_children, ensure_utc, read_table, shared_dir
 from tillflow.sources import envelope, raw_load
 from tillflow.sources.raw_load import bulk_load
 from tillflow.streaming import ingest
@@ -45,14 +45,6 @@ def definition_version() -> str:
     return hashlib.sha256("".join(map(inspect.getsource, modules)).encode()).hexdigest()
 
 
-def complete_children(spark: SparkSession, path: str) -> list[str]:
-    """The folders in ``path`` that hold a completely written table, by name."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
-    return [f"{path}/{name}" for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
-
-
 def input_signature(spark: SparkSession, tables_dir: str) -> str:
     """Key of an input snapshot: paths, sizes and modification times of the input files."""
     jvm = spark.sparkContext._jvm
@@ -85,7 +77,7 @@ class Layers:
     def store_dir(self) -> str:
         return f"{shared_dir(self.spark)}/tillflow/layers/{input_signature(self.spark, self.tables_dir)}"
 
-    def _stored(self, name: str, build: Callable[[], DataFrame], sort_by: tuple[str, ...] = ()) -> DataFrame:
+    def stored_layer(self, name: str, build: Callable[[], DataFrame], sort_by: tuple[str, ...] = ()) -> DataFrame:
         """The layer ``name``: built and written once per input snapshot, then read back.
 
         Each session writes to a folder of its own, and only complete ones are read, so sessions
@@ -119,7 +111,7 @@ class Layers:
     def as_of(self) -> dt.datetime:
         """The stream's 'now': the newest broker append time, stored once per snapshot."""
         if self._as_of is None:
-            newest = self._stored("as_of", lambda: self.messages.agg(F.max("timestamp").alias("as_of"))).first()[0]
+            newest = self.stored_layer("as_of", lambda: self.messages.agg(F.max("timestamp").alias("as_of"))).first()[0]
             self._as_of = (newest or dt.datetime.now(dt.timezone.utc)).replace(tzinfo=None)
         return self._as_of
 
@@ -140,26 +132,26 @@ class Layers:
     @cached_property
     def bronze(self) -> DataFrame:
         """Bronze: one row per distinct record with an order id."""
-        return self._stored("bronze", lambda: self.bronze_and_dead[0])
+        return self.stored_layer("bronze", lambda: self.bronze_and_dead[0])
 
     @cached_property
     def dead_letter(self) -> DataFrame:
-        return self._stored("dead_letter", lambda: self.bronze_and_dead[1])
+        return self.stored_layer("dead_letter", lambda: self.bronze_and_dead[1])
 
     @cached_property
     def silver(self) -> DataFrame:
         # Exact copies tie on every dedup ordering column, so deduplicating the
         # valid rows directly saves the shuffle that removes copies first.
-        return self._stored("silver", lambda: clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of))
+        return self.stored_layer("silver", lambda: clean.to_silver(valid_rows(self.bronze_all_rows), self.as_of))
 
     @cached_property
     def fact(self) -> DataFrame:
         # Clustered by (date_key, store_key): date-bounded reports skip files.
-        return self._stored("fact_sales", lambda: star.fact_sales(self.silver), ("date_key", "store_key"))
+        return self.stored_layer("fact_sales", lambda: star.fact_sales(self.silver), ("date_key", "store_key"))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return self._stored("dim_store", lambda: star.dim_store(star.latest_stores(self.silver)))
+        return self.stored_layer("dim_store", lambda: star.dim_store(star.latest_stores(self.silver)))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -170,7 +162,7 @@ class Layers:
         """Current product versions: one history run over all of Silver."""
         run = self.run_date or self.as_of_date
         build = lambda: star.scd2_apply(star.empty_history(self.spark), star.latest_products(self.silver, ("order_id",)), run)
-        return self._stored(f"dim_product_{run:%Y%m%d}", build)
+        return self.stored_layer(f"dim_product_{run:%Y%m%d}", build)
 
     # --------------------------------------------------------------- SQL path
     @cached_property

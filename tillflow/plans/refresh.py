@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import anomaly, clean, quality, reports, star
-from tillflow.operators.merge import insert_new
 from tillflow.plans.jobs import ALL_CHECKS, FACT_TYPES, SILVER_TYPES, layer_checks, store_report
 from tillflow.plans.layers import Layers
+from tillflow.plans.loads import carry_new_sales, newest_sales
 from tillflow.schemas import DIM_PRODUCT_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
 from tillflow.session import ensure_utc, has_data_files, path_exists, run_dir
 from tillflow.sources import files
@@ -59,19 +59,29 @@ def product_history_scd2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_history(spark, L.silver, star.monthly_runs(HISTORY_YEAR), run_dir(spark, "product_history"))
 
 
+def stored_history(L: Layers) -> DataFrame:
+    """All product versions of the year, built once per input snapshot."""
+    runs = star.monthly_runs(HISTORY_YEAR)
+    return L.stored_layer("product_history", lambda: product_history(L.spark, L.silver, runs, run_dir(L.spark, "product_history")))
+
+
 def return_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What share of each product's sales came back."""
     L = Layers(spark, tables_dir)
-    history = product_history(spark, L.silver, star.monthly_runs(HISTORY_YEAR), run_dir(spark, "product_history"))
-    return reports.return_rates(L.silver, history)
+    return reports.return_rates(L.silver, stored_history(L))
 
 
 def category_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The year's sales of two product categories."""
     L = Layers(spark, tables_dir)
-    history = product_history(spark, L.silver, star.monthly_runs(HISTORY_YEAR), run_dir(spark, "product_history"))
     sold = reports.filter_sales(L.fact, L.dim_date, L.dim_store, dt.date(HISTORY_YEAR, 1, 1), dt.date(HISTORY_YEAR, 12, 31))
-    return reports.in_categories(sold, history, ["Grocery", "Home & Garden"])
+    return reports.in_categories(sold, stored_history(L), ["Grocery", "Home & Garden"])
+
+
+def sales_by_product_version_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each version of each product sold."""
+    L = Layers(spark, tables_dir)
+    return reports.sales_by_version(L.fact, stored_history(L))
 
 
 # ------------------------------------------------------------------ refresh
@@ -109,7 +119,7 @@ def refresh_star(
 ) -> DataFrame:
     """One re-runnable refresh: messages -> Bronze -> Silver -> dimensions -> fact -> checks.
 
-    Every step is insert-only or a full rebuild from stored layers, so a second
+    Only Bronze files that came since the last run are cleaned and loaded.  A second
     run over the same messages changes no table's content.
     """
     ensure_utc(spark)
@@ -117,23 +127,22 @@ def refresh_star(
     # Bronze: the stream's sink over the archive in bounded micro-batches (broker time = ingestion).
     backfill(messages, BronzeSink(wh.bronze, wh.dead_letter, wh.ingest_report, run_id=run_name, broker_time=True))
     bronze = read_bronze(spark, wh.bronze)
-    insert_new(spark, clean.to_silver(bronze, processed_at), wh.silver, ["order_id"], "transaction_date", ["order_id"])
+    carry_new_sales(spark, wh, processed_at)
     silver = files.read_partitioned(spark, wh.silver, SILVER_COLUMNS, SILVER_TYPES)
 
     previous = _latest_child(spark, wh.dim_product)
     history = spark.read.parquet(previous).select(*DIM_PRODUCT_COLUMNS) if previous else star.empty_history(spark)
     version = 1 if previous is None else int(previous.rsplit("=", 1)[-1]) + 1
-    stepped = star.scd2_apply(history, star.latest_products(silver, ("order_id",)), run_date)
+    stepped = star.scd2_apply(history, star.latest_products(newest_sales(spark, wh, "products"), ("order_id",)), run_date)
     stepped.write.mode("overwrite").parquet(f"{wh.dim_product}/version={version:06d}")
     dim_product = spark.read.parquet(f"{wh.dim_product}/version={version:06d}")
 
-    files.overwrite_table(star.dim_store(star.latest_stores(silver)), wh.dim_store)
+    files.overwrite_table(star.dim_store(star.latest_stores(newest_sales(spark, wh, "stores"))), wh.dim_store)
     dim_store = spark.read.parquet(wh.dim_store)
     if not has_data_files(spark, wh.dim_date):
         files.overwrite_table(star.calendar(spark), wh.dim_date)
     dim_date = spark.read.parquet(wh.dim_date)
 
-    insert_new(spark, star.fact_sales(silver), wh.fact_sales, ["sale_key"], "date_key", ["store_key", "sale_key"])
     fact = files.read_partitioned(spark, wh.fact_sales, FACT_COLUMNS, FACT_TYPES)
 
     report = quality.validate_layers(
@@ -310,8 +319,6 @@ def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts through the layers as (measure, value) rows."""
     L = Layers(spark, tables_dir)
-    base = run_dir(spark, "layer_audit")
-    history = product_history(spark, L.silver, star.monthly_runs(HISTORY_YEAR), base)
     silver = L.silver
     counts = {
         "messages": L.messages.select("topic", "partition", "offset").distinct(),
@@ -322,7 +329,7 @@ def layer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fact_rows": L.fact,
         "dim_store_rows": L.dim_store,
         "dim_date_rows": L.dim_date,
-        "dim_product_rows": history,
+        "dim_product_rows": stored_history(L),
     }
     base_counts = layer_counts(counts)
     by = {r["measure"]: r["value"] for r in base_counts.collect()}
@@ -434,7 +441,8 @@ def _register(spark: SparkSession, name: str, path: str) -> None:
 def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime) -> DataFrame:
     """Expose the layers and the six report views under four SQL namespaces.
 
-    Fact, product and store tables are published with a ``_loaded_at`` stamp.
+    Fact, product and store tables have a ``_loaded_at`` stamp: the fact since it was loaded, the dimensions,
+    which each refresh rebuilds, since they are published.
     Returns one row per published object with its row count.
     """
     for ns in NAMESPACES:
@@ -442,7 +450,6 @@ def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime)
     stamp = F.lit(published_at).cast("timestamp")
     latest_product = _latest_child(spark, wh.dim_product)
     stamped = {
-        "fact_sales": spark.read.parquet(wh.fact_sales),
         "dim_product": spark.read.parquet(latest_product),
         "dim_store": spark.read.parquet(wh.dim_store),
     }
@@ -452,7 +459,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime)
         "raw.bronze": wh.bronze,
         "raw.dead_letter": wh.dead_letter,
         "staging.silver": wh.silver,
-        "analytics.fact_sales": f"{wh.root}/published/fact_sales",
+        "analytics.fact_sales": wh.fact_sales,
         "analytics.dim_product": f"{wh.root}/published/dim_product",
         "analytics.dim_store": f"{wh.root}/published/dim_store",
         "analytics.dim_date": wh.dim_date,

@@ -24,6 +24,19 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, tie_break: l
     )
 
 
+def replace_partitions(df: DataFrame, path: str, partition_col: str, tie_break: list[str], emptied: list) -> None:
+    """Replace only the partitions that ``df`` has rows for, and leave those in ``emptied`` without rows."""
+    (
+        df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in tie_break])
+        .sortWithinPartitions(partition_col, *tie_break)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+    for value in emptied:
+        df.drop(partition_col).where("false").write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def read_partitioned(spark: SparkSession, path: str, columns: list[str], types: dict[str, str]) -> DataFrame:
     """Read a partitioned table back in its declared column order and types."""
     df = spark.read.parquet(path)

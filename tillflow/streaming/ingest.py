@@ -23,16 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import BRONZE_COLUMNS, ENVELOPE, RECORD_KEY
-from tillflow.session import has_data_files, path_exists
+from tillflow.session import has_data_files
 from tillflow.sources.envelope import add_lineage, parse_messages, sale_object
+from tillflow.streaming.ledger import OffsetLedger
 
 log = logging.getLogger(__name__)
 
 SOURCE_SYSTEM = "kafka"
 
-KEY_SCHEMA = "source_topic string, kafka_partition int, kafka_offset bigint"
-
-
 def bronze_rows(messages: DataFrame, ingestion_time: Column | None = None, batch_id: str = "batch") -> DataFrame:
     """All parsed messages with lineage, copies included, valid and rejected alike.
 
@@ -111,6 +109,7 @@ def _range_filter(ranges) -> Column:
 class BronzeSink:
     """``foreachBatch`` writer routing each micro-batch to Bronze and the dead letter.
 
+    Records stored before are looked up in the files that the offset ledger names, beside ``bronze_dir``.
     ``report_dir`` receives one row per non-empty micro-batch (records in,
     valid and rejected counts), overwritten per epoch so a re-run stays single.
     The sink is also called directly on a static DataFrame for batch loads.
@@ -128,21 +127,13 @@ class BronzeSink:
         self.dead_letter_dir = dead_letter_dir
         self.report_dir = report_dir
         self.run_id = run_id or uuid.uuid4().hex[:8]
+        self.ledger = OffsetLedger(f"{bronze_dir}_ledger", [bronze_dir, dead_letter_dir])
         # A backfill from an archive takes the broker's append time as ingestion time.
         self.broker_time = broker_time
 
     def batch_id(self, epoch_id: int) -> str:
         return f"{self.run_id}-{epoch_id}"
 
-    def _existing_keys(self, spark: SparkSession, ranges) -> DataFrame | None:
-        """Record keys already written, read only inside the batch's offset ranges."""
-        frames = [
-            spark.read.schema(KEY_SCHEMA).parquet(path).where(_range_filter(ranges))
-            for path in (self.bronze_dir, self.dead_letter_dir)
-            if path_exists(spark, f"{path}/_SUCCESS")
-        ]
-        return functools.reduce(DataFrame.unionByName, frames) if frames else None
-
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         processed_at = dt.datetime.now(dt.timezone.utc)
@@ -168,20 +159,20 @@ class BronzeSink:
                 return
             # Exact copies are equal in every envelope column, so they collapse before parsing.
             records = env.distinct()
-            existing = self._existing_keys(spark, ranges)
+            existing = self.ledger.stored_keys(spark, ranges)
             if existing is not None:
-                records = records.join(
-                    existing.toDF("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti"
-                )
+                existing = existing.where(_range_filter(ranges)).toDF("topic", "partition", "offset")
+                records = records.join(existing, ["topic", "partition", "offset"], "left_anti")
             ingestion = F.col("kafka_timestamp") if self.broker_time else F.lit(processed_at)
             fresh = (
                 bronze_rows(records, ingestion, self.batch_id(epoch_id))
                 .sortWithinPartitions(*RECORD_KEY)
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
-            valid_rows(fresh).write.mode("append").parquet(self.bronze_dir)
-            if counts["invalid_rows"] > 0:
-                rejected_rows(fresh).write.mode("append").parquet(self.dead_letter_dir)
+            # a batch of known records leaves no files behind
+            for rows, path in ((valid_rows(fresh), self.bronze_dir), (rejected_rows(fresh), self.dead_letter_dir)):
+                if not rows.isEmpty():
+                    rows.write.mode("append").parquet(path)
             report = spark.createDataFrame(
                 [
                     (
