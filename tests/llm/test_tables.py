@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tillflow.llm import mixing, url_filter, vector_search
+from tillflow.llm import mixing, secret_scan, url_filter, vector_search
 
 
 def test_nearest_vectors(spark):
@@ -62,3 +63,14 @@ def test_urls(spark):
     pages = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(cases)], "page_id long, url string, host string")
     out = url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_urls(spark))).orderBy("page_id").collect()
     assert [tuple(r)[1:] for r in out] == [c[1:] for c in cases]
+
+
+def test_models_work_after_an_observation(spark):
+    """Sessions in which a job observed its rows can't be sent to tasks, so models must not hold them."""
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 5}
+    pages = spark.createDataFrame([(1, "http://a.org/en/x")], "page_id long, url string")
+    assert url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_urls(spark))).count() == 1
+    docs = spark.createDataFrame([(1, "token = 0123456789abcdef0123456789abcdef01234567", "s")], "doc_id long, text string, source string")
+    assert secret_scan.find_secrets(docs, secret_scan.fit_findings(secret_scan.labelled_findings(spark))).collect()[0]["is_secret"]

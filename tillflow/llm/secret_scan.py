@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.storage import reloaded
 from tillflow.session import read_table
 
 MASK = "[secret]"
@@ -102,7 +103,7 @@ def fit_findings(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Pipeli
     """Train the forest from (path, words, candidate, secret); rows without candidate or label are left out."""
     rows = labelled.where("candidate is not null and secret is not null").fillna("", ["words"])
     forest = RandomForestClassifier(featuresCol="features", labelCol="secret", numTrees=trees, maxDepth=depth, seed=5)
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(_features(rows))
+    return reloaded(Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(_features(rows)))
 
 
 def _candidates(text: str) -> Column:

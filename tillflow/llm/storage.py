@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import run_dir
 
@@ -23,6 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def reloaded(model: PipelineModel) -> PipelineModel:
+    """The fitted model as read back from the shared folder.
+
+    A model fresh from its training holds on to the session, and tasks can't be sent one that does.
+    """
+    path = run_dir(SparkSession.active(), "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def discard(*tables: DataFrame) -> None:
     """Delete the folders of tables made by ``stored`` once nothing reads them any more."""
     for table in tables:

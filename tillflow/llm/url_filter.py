@@ -13,6 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.storage import reloaded
 from tillflow.session import read_table
 
 #: (host and start of path, verdict)
@@ -95,7 +96,7 @@ def fit_urls(labelled: DataFrame) -> PipelineModel:
     terms = HashingTF(inputCol="_grams", outputCol="_terms", numFeatures=CELLS, binary=True)
     judge = LogisticRegression(featuresCol="_terms", labelCol="blocked", predictionCol="_blocked", rawPredictionCol="_raw",
                                probabilityCol="_probability", regParam=0.02, maxIter=60, threshold=BLOCK_FROM)
-    return Pipeline(stages=[terms, judge]).fit(_features(labelled.where("url is not null and blocked is not null")))
+    return reloaded(Pipeline(stages=[terms, judge]).fit(_features(labelled.where("url is not null and blocked is not null"))))
 
 
 def judge_urls(pages: DataFrame, model: PipelineModel, rules: list[tuple[str, str]] = RULES) -> DataFrame:
