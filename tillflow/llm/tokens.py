@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: New words after which a worker forgets those it hasn't met since the last such time.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 BATCH_CHARS = 1 << 21
+#: The one letter whose lower case ends in a mark, which then joins a full stop behind it.
+DOTTED = "İ"
 #: New words that the library gets in one text.
 LINE_WORDS = 500
 
@@ -49,11 +51,14 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        #: How special tokens begin; a text that may hold one is encoded whole.
+        self.special = {t.content[:2] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.spaces = spaces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.mark = "\n" if spaces else "."  # never part of a word's tokens
         (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
+        #: Bytes of each id of a byte-level vocabulary, whose tokens have a character per byte.
+        self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -62,25 +67,43 @@ class TextEncoder:
             yield np.array(e.ids, self.dtype)
 
     def _learn(self, words: set[str]) -> None:
-        """Ask the library for the ids of ``words``: purely alphabetic ones in long lines, the others one by one."""
-        plain = [w for w in words if w.removeprefix(" ").isalpha()]
-        others = list(words.difference(plain))
+        """Ask the library for the ids of ``words``, of as many as possible in one text."""
+        led, plain, others = [], [], []
+        for w in words:
+            if self.spaces and len(w) > 1 and w[0] == " " and not w[1].isspace() and not w[-1].isspace() and not self._special(w):
+                led.append(w)
+            elif w.isalpha() and w.lower().isalpha():  # a letter's lower case may end in a mark
+                plain.append(w)
+            else:
+                others.append(w)
+        lines = [led[i : i + LINE_WORDS] for i in range(0, len(led), LINE_WORDS)]
+        for line, ids in zip(lines, self._encoded(["".join(line) for line in lines])):
+            # a space starts a token, so words in a row keep their ids; their bytes tell where each ends
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in line])) + 1
+            self._keep(line, ids, [0, *ends.tolist()], 0)
         lines = [plain[i : i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
         for line, ids in zip(lines, self._encoded([self.mark.join([*line, ""]) for line in lines])):
             ends = np.flatnonzero(ids == self.mark_id).tolist()
-            if len(ends) != len(line):  # letters that are none to the library
+            if len(ends) == len(line):
+                self._keep(line, ids, [-1, *ends], 1)
+            else:  # letters that are none to the library
                 others += line
-                continue
-            held, size = ids.tobytes(), self.dtype.itemsize
-            for word, a, b in zip(line, [-1, *ends], ends):
-                self.known[word] = held[(a + 1) * size : b * size]
         self.known.update(zip(others, (ids.tobytes() for ids in self._encoded(others))))
 
+    def _keep(self, line: list[str], ids: np.ndarray, ends: list[int], mark: int) -> None:
+        """Note the ids of each word of a line, given where they end; ``mark`` ids part two words."""
+        held, size = ids.tobytes(), self.dtype.itemsize
+        for word, a, b in zip(line, ends, ends[1:]):
+            self.known[word] = held[(a + mark) * size : b * size]
+
+    def _special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
     def _words(self, text: str) -> list[str]:
         """Parts of ``text`` whose ids in a row are those of the text."""
-        if "\0" in text:
+        if "\0" in text or self._special(text):
             return [text]
-        if not _JOINED_MARK.search(text):  # a mark after a letter or digit starts a token of its own
+        if DOTTED not in text and not _JOINED_MARK.search(text):  # a mark after a letter or digit starts a token of its own
             text = text.replace(".", "\0.").replace(",", "\0,")
         if not self.spaces:
             return text.replace("\n", "\0").replace(" ", "\0").split("\0")
