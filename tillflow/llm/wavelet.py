@@ -51,9 +51,9 @@ class WaveletMatrix:
             padded = np.zeros(-(-len(packed) // STEP) * STEP, np.uint8)
             padded[: len(packed)] = ONES[packed]
             counts = np.concatenate(([0], np.cumsum(padded.reshape(-1, STEP).sum(1, dtype=np.int64)))).astype("<u4")
-            rest = ids[~bits]
+            rest = np.compress(~bits, ids)
             planes.append((len(rest), packed, counts))
-            ids = np.concatenate((rest, ids[bits]))
+            ids = np.concatenate((rest, np.compress(bits, ids)))
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -135,8 +135,8 @@ class WaveletMatrix:
         for level, (zeros, packed, _) in enumerate(reversed(self.planes)):
             bits = np.unpackbits(packed, count=self.n).view(bool)
             merged = np.empty_like(values)
-            merged[~bits] = values[:zeros]
-            merged[bits] = values[zeros:] | values.dtype.type(1 << level)
+            merged[np.flatnonzero(~bits)] = values[:zeros]
+            merged[np.flatnonzero(bits)] = values[zeros:] | values.dtype.type(1 << level)
             values = merged
         return values
 
