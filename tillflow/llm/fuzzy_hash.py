@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.llm.textbytes import SpanHasher, byte_codes, mix, slices
+from tillflow.llm.textbytes import SpanHasher, byte_codes, mix, slices, small_batches
 
 WINDOW = 7
 SMALLEST_BLOCK = 3
@@ -100,7 +100,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept] + [f"`{new}` string" for new in columns.values()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, *columns):
             prints = [pa.array(fingerprints(batch.column(c)), pa.string()) for c in columns]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *prints], [*kept, *columns.values()])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.storage import stored
+from tillflow.llm.textbytes import small_batches
 from tillflow.llm.tokens import encoded_texts, encoder, partition_number, tokenizer_file, with_offsets
 from tillflow.session import read_table
 
@@ -43,7 +44,7 @@ def _tokenized(vocabulary, end_id: int):
 
 def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "ids"):
             rows = []
             for doc, at, n, width, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "at", "n", "width", "ids"))):
                 wide = np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.id_filter import split_texts
 from tillflow.llm.storage import discard, stored
-from tillflow.llm.textbytes import SpanHasher, byte_codes, mix, slices
+from tillflow.llm.textbytes import SpanHasher, byte_codes, mix, slices, small_batches
 from tillflow.llm.tokens import partition_number
 from tillflow.session import read_table
 
@@ -122,7 +122,7 @@ def _passages(passage: int):
     """Each passage that the given anchors answer for, under a key that equal passages share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             anchors = batch.column("anchors").to_pylist()
             for row, data, bounds in slices(batch.column("text")):
                 hasher = SpanHasher(data, CODES)
@@ -141,7 +141,7 @@ def _passages(passage: int):
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         out = []
         for doc, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "found"))):
             data, spans = (text.as_py() or "").encode(), []

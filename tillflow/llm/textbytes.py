@@ -35,6 +35,23 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
         i = j
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], *texts: str, limit: int = 4 * SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of the named text columns, or of one row.
+
+    For work that makes Python objects of a whole batch: a batch as Spark sends it may hold very much text.
+    """
+    for batch in batches:
+        if batch.num_rows == 0:
+            yield batch
+            continue
+        ends = np.cumsum(sum(pc.fill_null(pc.binary_length(batch.column(t)), 0).to_numpy().astype(np.int64) for t in texts))
+        start, done = 0, 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
+            yield batch.slice(start, stop - start)
+            start, done = stop, int(ends[stop - 1])
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64."""
     have = _TABLES.get(base)
