@@ -102,20 +102,22 @@ def _repeated(positions: DataFrame, *keys: str) -> DataFrame:
     return positions.join(ranks, [*keys]).drop(*keys).withColumnRenamed("rank_", "rank")
 
 
-def _doubled(positions: DataFrame) -> DataFrame:
-    """Positions whose text recurs for as many stretches as the passage length and OFFSETS allow."""
+def _doubled(positions: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Positions whose text recurs for as many stretches as the passage length and OFFSETS allow, and the tables they are read from."""
     ranked, settled = stored(_repeated(positions, "token"), "repeat_ranks"), []
     discard(positions)
+    held = [ranked]
     for offset in OFFSETS:
         if settled:
             ranked = stored(ranked, "repeat_ranks")
+            held.append(ranked)
         settled.append(ranked.where(F.col("reach") < 2 * offset))
         later = ranked.select((F.col("place") - offset).alias("place"), F.col("rank").alias("then"))
         pairs = ranked.where(F.col("reach") >= 2 * offset).join(later, "place")
         ranked = _repeated(pairs, "rank", "then")
     for part in settled:
         ranked = ranked.unionByName(part)
-    return ranked
+    return ranked, held
 
 
 def _passages(passage: int):
@@ -167,7 +169,9 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = stored(texts.mapInArrow(_anchors(passage), ANCHORS), "repeat_anchors")
-    found = stored(_doubled(anchors).where("low <= high").select("place", "doc_id", "anchor", "low", "high", "rank", "span"), "repeat_positions")
+    ranked, held = _doubled(anchors)
+    found = stored(ranked.where("low <= high").select("place", "doc_id", "anchor", "low", "high", "rank", "span"), "repeat_positions")
+    discard(*held)
 
     spans = stored(found.groupBy("rank", "span").agg(F.min("place").alias("place"), F.count("*").alias("c")), "repeat_spans")
     whole = found.join(spans.where("c > 1").select("rank", "span"), ["rank", "span"]).select("doc_id", F.col("low").alias("start"), (F.col("high") + passage).alias("stop"))
@@ -177,12 +181,13 @@ def without_repeats(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     open_ = stored(open_, "repeat_open")
     some, _ = split_texts(texts, open_.select("doc_id"))
     passages = stored(some.join(open_, "doc_id").mapInArrow(_passages(passage), "doc_id long, low int, key long, alone boolean"), "repeat_passages")
+    discard(open_)
     again = passages.groupBy("key").agg(F.count("*").alias("c")).where("c > 1").select("key")
     single = passages.where("alone").join(again, "key").select("doc_id", F.col("low").alias("start"), (F.col("low") + passage).alias("stop"))
 
     repeats = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
     repeats = stored(repeats, "repeats")
-    discard(found, spans, open_, passages)
+    discard(found, spans, passages)
     some, others = split_texts(texts, repeats.select("doc_id"))
     texts = some.join(repeats, "doc_id", "left").unionByName(others.withColumn("found", F.lit(None).cast(repeats.schema["found"].dataType)))
     return texts.mapInArrow(_kept, "doc_id long, n_bytes long, removed array<array<bigint>>, kept binary")
