@@ -70,7 +70,7 @@ class TextEncoder:
         """Ask the library for the ids of ``words``, of as many as possible in one text."""
         led, plain, others = [], [], []
         for w in words:
-            if self.spaces and len(w) > 1 and w[0] == " " and not w[1].isspace() and not w[-1].isspace() and not self._special(w):
+            if self.spaces and w[:1] == " " and len(w) > 1 and not w[1].isspace():
                 led.append(w)
             elif w.isalpha() and w.lower().isalpha():  # a letter's lower case may end in a mark
                 plain.append(w)
@@ -79,7 +79,7 @@ class TextEncoder:
         lines = [led[i : i + LINE_WORDS] for i in range(0, len(led), LINE_WORDS)]
         for line, ids in zip(lines, self._encoded(["".join(line) for line in lines])):
             # a space starts a token, so words in a row keep their ids; their bytes tell where each ends
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in line])) + 1
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, map(str.encode, line))))) + 1
             self._keep(line, ids, [0, *ends.tolist()], 0)
         lines = [plain[i : i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
         for line, ids in zip(lines, self._encoded([self.mark.join([*line, ""]) for line in lines])):
