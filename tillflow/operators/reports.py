@@ -172,6 +172,32 @@ def region_month_revenue(fact: DataFrame, dim_date: DataFrame, dim_store: DataFr
     )
 
 
+def revenue_rollup(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Orders, units, revenue and active stores at every level of place (all, region, store) and time (all, year, quarter, month).
+
+    Sales are summed per store and month first; all twelve levels come from that small table in one pass.  Columns below
+    a row's levels are NULL; ``place_level`` tells a total from a store without a region.
+    """
+    months = dim_date.select((F.col("date_key") / 100).cast("int").alias("_month"), "year", "quarter", "month").distinct()
+    # days outside the calendar don't count, so its edges cut the sales, not the months
+    edges = dim_date.agg(F.min("date_key").alias("_first"), F.max("date_key").alias("_last")).first()
+    sold = (
+        fact.where(F.col("date_key").between(edges["_first"], edges["_last"]))
+        .groupBy("store_key", (F.col("date_key") / 100).cast("int").alias("_month"))
+        .agg(_orders().alias("orders"), _units().alias("units"), F.sum(F.col("total_amount").try_cast("decimal(20,4)")).alias("revenue"))
+        .join(months, "_month").join(dim_store.select("store_key", "store_id", "region"), "store_key")
+        .withColumn("_store", F.col("store_id"))
+    )
+    places, times = ["region", "store_id"], ["year", "quarter", "month"]
+    levels = [[F.col(c) for c in places[:i] + times[:j]] for i in range(3) for j in range(4)]
+    level = lambda columns, names: F.element_at(F.array(*map(F.lit, names)), len(names) - sum(F.grouping(c).cast("int") for c in columns))
+    return sold.groupingSets(levels, *places, *times).agg(
+        level(places, ["all", "region", "store"]).alias("place_level"), level(times, ["all", "year", "quarter", "month"]).alias("time_level"),
+        F.sum("orders").alias("total_orders"), F.sum("units").alias("total_units"), F.sum("revenue").cast("double").alias("total_revenue"),
+        F.count_distinct("_store").alias("active_stores"),
+    ).select("place_level", "time_level", *places, *times, "total_orders", "total_units", "total_revenue", "active_stores")
+
+
 def payment_mix(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Orders and revenue per payment method and month, with the method's share of the month."""
     per = (
@@ -418,6 +444,19 @@ def revenue_moving_avg(daily: DataFrame, shown: int = 90) -> DataFrame:
 
 
 
+def revenue_calendar_avg(daily: DataFrame, days: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Mean revenue of the last 7 and 30 calendar days for each day with sales; a day without sales counts as zero.
+
+    Unlike :func:`revenue_moving_avg`, whose windows are rows, a closed week lowers these means.  Near the
+    beginning they cover the days since the first sale.
+    """
+    day = F.unix_date("full_date")
+    first = F.min(day).over(Window.partitionBy())
+    series = Window.orderBy(day)  # one row per day with sales
+    mean = lambda n: F.sum("total_revenue").over(series.rangeBetween(1 - n, 0)) / F.least(F.lit(n), day - first + 1)
+    return daily.select("full_date", "total_revenue", *(mean(n).alias(f"rev_{n}day_mean") for n in days)).orderBy("full_date")
+
+
 def late_arrivals(silver: DataFrame) -> DataFrame:
     """Per event date: sales, late sales, their share, and the largest and mean lag.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators import anomaly, clean, quality, reports, star
+from tillflow.operators import anomaly, clean, quality, reach, reports, sequences, star
 from tillflow.plans.jobs import ALL_CHECKS, FACT_TYPES, SILVER_TYPES, layer_checks, store_report
 from tillflow.plans.layers import Layers
 from tillflow.plans.loads import carry_new_sales, newest_sales
@@ -84,6 +84,41 @@ def sales_by_product_version_job(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.sales_by_version(L.fact, stored_history(L))
 
 
+# ------------------------------------------------------------------ drill-down and sequences
+
+
+def revenue_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total sales at every level of place and time."""
+    L = Layers(spark, tables_dir)
+    return reports.revenue_rollup(L.fact, L.dim_date, L.dim_store)
+
+
+def revenue_calendar_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily revenue over the last calendar days."""
+    L = Layers(spark, tables_dir)
+    return reports.revenue_calendar_avg(reports.daily_revenue(L.fact, L.dim_date))
+
+
+def store_rushes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When sales followed closely on one another at a store."""
+    return sequences.store_rushes(Layers(spark, tables_dir).silver)
+
+
+def match_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every return with the purchase that it most likely undoes."""
+    return sequences.match_returns(Layers(spark, tables_dir).silver)
+
+
+def range_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different products and stores per month, quarter, year and one range across months."""
+    path = f"{run_dir(spark, 'range_reach')}/day_summaries"
+    reach.add_sales(spark, Layers(spark, tables_dir).silver, path)
+    firsts = [dt.date(HISTORY_YEAR + m // 12, m % 12 + 1, 1) for m in range(13)]
+    until = lambda m: firsts[m] - dt.timedelta(days=1)
+    ranges = [(firsts[m], until(m + n)) for n in (1, 3, 12) for m in range(0, 12, n)]
+    return reach.range_reach(spark, path, [*ranges, (dt.date(HISTORY_YEAR, 2, 10), dt.date(HISTORY_YEAR, 3, 20))])
+
+
 # ------------------------------------------------------------------ refresh
 
 
