@@ -490,11 +490,13 @@ def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime)
     }
     for name, df in stamped.items():
         df.withColumn("_loaded_at", stamp).write.mode("overwrite").parquet(f"{wh.root}/published/{name}")
+    # the stored fact has a folder per day, too many small files for views that read all of it
+    files.write_clustered(spark.read.parquet(wh.fact_sales), f"{wh.root}/published/fact_sales", ["date_key", "store_key"])
     objects = {
         "raw.bronze": wh.bronze,
         "raw.dead_letter": wh.dead_letter,
         "staging.silver": wh.silver,
-        "analytics.fact_sales": wh.fact_sales,
+        "analytics.fact_sales": f"{wh.root}/published/fact_sales",
         "analytics.dim_product": f"{wh.root}/published/dim_product",
         "analytics.dim_store": f"{wh.root}/published/dim_store",
         "analytics.dim_date": wh.dim_date,
