@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillflow.llm import mixing, secret_scan, url_filter, vector_search
+from tillflow.llm.storage import stored
 
 
 def test_nearest_vectors(spark):
@@ -74,3 +76,11 @@ def test_models_work_after_an_observation(spark):
     assert url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_urls(spark))).count() == 1
     docs = spark.createDataFrame([(1, "token = 0123456789abcdef0123456789abcdef01234567", "s")], "doc_id long, text string, source string")
     assert secret_scan.find_secrets(docs, secret_scan.fit_findings(secret_scan.labelled_findings(spark))).collect()[0]["is_secret"]
+
+
+def test_wide_rows_are_held_one_at_a_time(spark):
+    table = stored(spark.range(0, 7, 1, 1).selectExpr("id", "cast(repeat('x', 1000) as binary) as held"), "wide_rows", wide=True)
+    (file,) = table.inputFiles()
+    footer = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert footer.num_row_groups == table.count() == 7
+    assert not any(footer.row_group(i).column(1).is_stats_set for i in range(7))

@@ -264,7 +264,7 @@ def align(docs: DataFrame, hashed: bool = False, vocabulary_a: str = "byte_bpe_5
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], model_b), "rb") as f:
         vocabularies = spark.sparkContext.broadcast((tokenizer_file(vocabulary_a, folder), f.read()))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    chunks = stored(texts.mapInArrow(_chunks(vocabularies, hashed), CHUNKS), "aligned_chunks")
+    chunks = stored(texts.mapInArrow(_chunks(vocabularies, hashed), CHUNKS), "aligned_chunks", wide=True)
 
     asked = chunks.select("chunk", F.inline(F.arrays_zip("pairs", "pair_docs"))).withColumnRenamed("pairs", "pair")
     counts = stored(asked.groupBy("pair").agg(F.sum("pair_docs").alias("docs")), "aligned_pairs")
