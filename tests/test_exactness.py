@@ -14,7 +14,7 @@ from tillflow.operators import anomaly, reports, star
 from tillflow.schemas import LANDED_SALE, SALE_EVENT
 from tillflow.session import run_dir
 from tillflow.sources.envelope import sale_object
-from tillflow.sources.raw_load import FileAutoIngest, raw_rows
+from tillflow.sources.raw_load import FileAutoIngest, raw_rows, start_auto_ingest
 from tillflow.streaming.ingest import read_bronze
 
 
@@ -71,6 +71,17 @@ def test_files_staged_in_parts_and_again(spark):
     assert sorted(r["file_row"] for r in raw_rows(spark, f"{base}/raw").collect()) == list(range(20))
 
 
+def test_backlog_of_small_files_is_one_micro_batch(spark):
+    """Bounded by size, a backlog doesn't take more micro-batches the more files it comes in."""
+    base, names = run_dir(spark, "backlog"), LANDED_SALE.fieldNames()
+    rows = [tuple(0 if n == "file_row" else f"f{i}" if n == "source_file" else None for n in names) for i in range(9)]
+    spark.createDataFrame(rows, LANDED_SALE).repartition(9, "source_file").write.option("maxRecordsPerFile", 1).parquet(f"{base}/stage")
+    load = FileAutoIngest(f"{base}/raw", f"{base}/loaded", f"{base}/skipped", dt.datetime(2026, 1, 1))
+    start_auto_ingest(spark, f"{base}/stage", load, f"{base}/checkpoint", max_bytes_per_trigger=1 << 20).awaitTermination()
+    loaded = spark.read.parquet(f"{base}/loaded")
+    assert loaded.select("source_file").distinct().count() == 9 and loaded.select("epoch").distinct().count() == 1
+
+
 def test_revenue_anomalies(spark):
     days = [(dt.date(2025, 1, 1) + dt.timedelta(days=2 * i), r) for i, r in enumerate([90.0, 110.0] * 15 + [125.0, 100.0, 60.0])]
     out = anomaly.revenue_anomalies(spark.createDataFrame(days, "full_date date, total_revenue double")).collect()

@@ -91,7 +91,7 @@ class FileAutoIngest:
                 if has_data_files(spark, path):
                     done = spark.read.parquet(path).where(F.col("epoch") != int(epoch_id)).select(*record)
                     files = files.join(done.join(again, "source_file", "left_semi"), record, "left_anti")
-        files = files.cache()
+        files = files.coalesce(max(1, batch.rdd.getNumPartitions())).cache()  # no more output files than the input has parts
         try:
             names = files.select("source_file", "_path").distinct()
             if names.isEmpty():
@@ -115,11 +115,17 @@ def start_auto_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream newly staged export files (Parquet) into the raw table."""
+    """Stream newly staged export files (Parquet) into the raw table.
+
+    ``max_bytes_per_trigger`` bounds a micro-batch by the size of its files instead of their number, so
+    a backlog of many small files takes few micro-batches.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     source = (
         spark.readStream.schema(LANDED_SALE)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
+        .option(limit[0], int(limit[1]))
         .option("recursiveFileLookup", "true")
         .parquet(stage_dir)
         .withColumn("_path", F.col("_metadata.file_path"))
