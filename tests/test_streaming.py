@@ -126,3 +126,10 @@ def test_encoded_silver_parses_back_to_silver(spark, sf001):
     b = sorted(map(tuple, silver.select(*cols).collect()), key=str)
     assert a == b
     assert back.where(F.col("kafka_key").isNull() != F.col("store_id").isNull()).count() == 0
+
+
+def test_small_micro_batch_leaves_one_file(spark, dirs):
+    """Files are sized by their records, whatever the number of shuffle partitions."""
+    write_messages(_messages(spark).coalesce(1), dirs["landing"])
+    run_available(spark, dirs["landing"], BronzeSink(dirs["bronze"], dirs["dead"], dirs["report"]), dirs["ckpt"])
+    assert len(read_bronze(spark, dirs["bronze"]).inputFiles()) == 1
