@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from tillflow.operators import reports
@@ -52,3 +54,9 @@ def test_top_products_reads_only_needed_columns(spark, sf001):
     plan = _plan(reports.product_revenue(layers.fact, layers.dim_product))  # its ranks are computed from a stored table
     fact_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "product_key" in line and "sale_key" not in line]
     assert fact_scans, plan
+
+
+def test_checks_build_only_the_layers_they_read(spark):
+    only_bronze = SimpleNamespace(bronze=spark.createDataFrame([("a",)], "order_id string"))
+    rows = jobs.layer_checks(only_bronze, {"column_exists"}).collect()
+    assert [(r["column"], r["success"]) for r in rows] == [("order_id", True), ("ingestion_timestamp", False)]

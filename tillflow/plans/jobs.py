@@ -343,17 +343,15 @@ def daily_count_zscore_job(spark, tables_dir):
 
 
 def layer_checks(L: Layers, kinds: set[str], run_name: str | None = None) -> DataFrame:
-    """Report rows of the chosen check kinds over Bronze, Silver and the fact."""
-    refs = {"dim_product": L.dim_product.where("is_current"), "dim_store": L.dim_store, "dim_date": L.dim_date}
+    """Report rows of the chosen check kinds over Bronze, Silver and the fact; builds only the layers they read."""
+    refs = {}
+    if "relationships" in kinds:
+        refs = {"dim_product": L.dim_product.where("is_current"), "dim_store": L.dim_store, "dim_date": L.dim_date}
     parts = []
-    for suite, df in (
-        (quality.bronze_suite(), L.bronze),
-        (quality.silver_suite(), L.silver),
-        (quality.gold_suite(), L.fact),
-    ):
+    for suite, layer in ((quality.bronze_suite(), "bronze"), (quality.silver_suite(), "silver"), (quality.gold_suite(), "fact")):
         chosen = [c for c in suite.checks if c.kind in kinds]
         if chosen:
-            parts.append(quality.run_suite(quality.Suite(suite.name, chosen), df, refs))
+            parts.append(quality.run_suite(quality.Suite(suite.name, chosen), getattr(L, layer), refs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -55,14 +55,10 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_id").isNull())
 
 
-def distinct_records(rows: DataFrame) -> DataFrame:
-    """One row per delivered record; exact redelivered copies count once."""
-    return rows.dropDuplicates(RECORD_KEY)
-
-
 def bronze_batch(messages: DataFrame, ingestion_time: Column | None = None, batch_id: str = "batch"):
     """Batch equivalent of the stream: (Bronze, dead letter), one row per record."""
-    rows = distinct_records(bronze_rows(messages, ingestion_time, batch_id))
+    records = messages.dropDuplicates(["topic", "partition", "offset"])  # before parsing, which makes rows wider
+    rows = bronze_rows(records, ingestion_time, batch_id)
     return valid_rows(rows), rejected_rows(rows)
 
 
