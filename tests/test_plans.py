@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tillflow.operators import reports
-from tillflow.plans import jobs, refresh
-from tillflow.plans.layers import Layers
+from tillflow.operators import clean, merge, reports
+from tillflow.plans import jobs, loads, refresh
+from tillflow.plans.layers import BATCH_RUN_ID, Layers
+from tillflow.sources.files import write_partitioned
+from tillflow.streaming.ingest import bronze_batch
+
+NOW = dt.datetime(2026, 1, 1)
 
 REPORTS = [
     "daily_revenue", "top_products", "category_top_products", "store_performance", "store_percentiles",
@@ -60,3 +66,17 @@ def test_checks_build_only_the_layers_they_read(spark):
     only_bronze = SimpleNamespace(bronze=spark.createDataFrame([("a",)], "order_id string"))
     rows = jobs.layer_checks(only_bronze, {"column_exists"}).collect()
     assert [(r["column"], r["success"]) for r in rows] == [("order_id", True), ("ingestion_timestamp", False)]
+
+
+def test_silver_shuffles_no_row_hashes(spark, sf001):
+    bronze = Layers(spark, sf001, stored=False).bronze
+    order = ["order_id"]
+    assert clean.to_silver(bronze.drop("row_hash"), NOW).orderBy(*order).collect() == clean.to_silver(bronze, NOW).orderBy(*order).collect()
+
+
+def test_fact_layer_is_built_without_a_shuffle(spark, sf001, monkeypatch):
+    layers = Layers(spark, sf001)
+    layers.silver  # stored before the fact is built from it
+    monkeypatch.setattr(Layers, "stored_layer", lambda self, name, build: build())
+    plan = _plan(layers.fact)
+    assert "Exchange" not in plan and plan.index("sale_key") < plan.index("Sort [transaction_date")

@@ -28,6 +28,11 @@ def row_hash(*cols) -> Column:
     return F.sha2(F.concat_ws(KEY_SEPARATOR, *[key_text(c) for c in cols]), 256)
 
 
+def record_hash() -> Column:
+    """The Bronze row hash: order, product and store id and the raw event time text."""
+    return row_hash("order_id", "product_id", "store_id", "transaction_timestamp")
+
+
 def surrogate_key(*cols) -> Column:
     """SHA-256 hex of the parts joined by '||', a NULL part written '__NULL__'.
 

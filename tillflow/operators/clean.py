@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.keys import record_hash
 from tillflow.functions.parse import parse_utc_time, utc_date
 from tillflow.functions.text import blank_to_null, lower_trim, title_words
 from tillflow.schemas import SILVER_COLUMNS, STAGED_COLUMNS
@@ -105,10 +106,12 @@ def to_silver(bronze: DataFrame, processed_at=None) -> DataFrame:
 
     ``processed_at`` stamps ``processed_timestamp`` (default: the query's
     current time).  Exact redelivered copies need no prior removal: they tie
-    on every ordering column and collapse in the dedup.
+    on every ordering column and collapse in the dedup.  The row hash is derived
+    again after it, so its 64 characters, which don't compress, aren't shuffled.
     """
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
-    out = flag_late(standardize(fill_defaults(dedup_first(bronze))))
+    first = dedup_first(bronze).withColumn("row_hash", record_hash())
+    out = flag_late(standardize(fill_defaults(first)))
     return out.withColumn("processed_timestamp", stamp).select(*SILVER_COLUMNS)
 
 

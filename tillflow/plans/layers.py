@@ -77,7 +77,7 @@ class Layers:
     def store_dir(self) -> str:
         return f"{shared_dir(self.spark)}/tillflow/layers/{input_signature(self.spark, self.tables_dir)}"
 
-    def stored_layer(self, name: str, build: Callable[[], DataFrame], sort_by: tuple[str, ...] = ()) -> DataFrame:
+    def stored_layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The layer ``name``: built and written once per input snapshot, then read back.
 
         Each session writes to a folder of its own, and only complete ones are read, so sessions
@@ -88,11 +88,8 @@ class Layers:
         complete = complete_children(self.spark, f"{self.store_dir}/{name}")
         if complete:
             return self.spark.read.parquet(complete[0])
-        df = build()
-        if sort_by:
-            df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         path = f"{self.store_dir}/{name}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        build().write.option("compression", "zstd").parquet(path)  # halves the hashes, which snappy can't
         return self.spark.read.parquet(path)
 
     # --------------------------------------------------------------- inputs
@@ -146,8 +143,9 @@ class Layers:
 
     @cached_property
     def fact(self) -> DataFrame:
-        # Clustered by (date_key, store_key): date-bounded reports skip files.
-        return self.stored_layer("fact_sales", lambda: star.fact_sales(self.silver), ("date_key", "store_key"))
+        # Every file is in order of date and store, so date-bounded reports skip most of its pages.  Sorting comes
+        # before the keys are hashed, while rows are narrow, and nothing is shuffled.
+        return self.stored_layer("fact_sales", lambda: star.fact_sales(self.silver.sortWithinPartitions("transaction_date", "store_id")))
 
     @cached_property
     def dim_store(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.keys import row_hash
+from tillflow.functions.keys import record_hash
 from tillflow.schemas import BRONZE_COLUMNS, ENVELOPE_COLUMNS, SALE_EVENT, SALE_FIELDS
 
 
@@ -60,6 +60,6 @@ def add_lineage(parsed: DataFrame, ingestion_time, batch_id, source_system: str
         ingestion_time.cast("timestamp").alias("ingestion_timestamp"),
         batch_id.cast("string").alias("batch_id"),
         F.lit(source_system).alias("source_system"),
-        row_hash("order_id", "product_id", "store_id", "transaction_timestamp").alias("row_hash"),
+        record_hash().alias("row_hash"),
     ).select(*BRONZE_COLUMNS)
 
