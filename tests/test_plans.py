@@ -80,3 +80,8 @@ def test_fact_layer_is_built_without_a_shuffle(spark, sf001, monkeypatch):
     monkeypatch.setattr(Layers, "stored_layer", lambda self, name, build: build())
     plan = _plan(layers.fact)
     assert "Exchange" not in plan and plan.index("sale_key") < plan.index("Sort [transaction_date")
+
+
+def test_only_rejected_messages_are_shuffled_for_the_dead_letter(spark, sf001):
+    plan = _plan(bronze_batch(Layers(spark, sf001).messages, F.col("kafka_timestamp"), BATCH_RUN_ID)[1])
+    assert "from_json" in plan[plan.rindex("Exchange"):]

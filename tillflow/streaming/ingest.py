@@ -55,11 +55,17 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_id").isNull())
 
 
+def read_order_id() -> Column:
+    """The order id of a message alone; malformed JSON gives NULL as in the full parse."""
+    return sale_object(F.col("value").cast("string"), "order_id string").getField("order_id")
+
+
 def bronze_batch(messages: DataFrame, ingestion_time: Column | None = None, batch_id: str = "batch"):
     """Batch equivalent of the stream: (Bronze, dead letter), one row per record."""
-    records = messages.dropDuplicates(["topic", "partition", "offset"])  # before parsing, which makes rows wider
-    rows = bronze_rows(records, ingestion_time, batch_id)
-    return valid_rows(rows), rejected_rows(rows)
+    record = ["topic", "partition", "offset"]
+    valid = messages.dropDuplicates(record)  # before parsing, which makes rows wider
+    rejected = messages.where(read_order_id().isNull()).dropDuplicates(record)  # few, so little is shuffled
+    return valid_rows(bronze_rows(valid, ingestion_time, batch_id)), rejected_rows(bronze_rows(rejected, ingestion_time, batch_id))
 
 
 def read_message_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -139,8 +145,6 @@ class BronzeSink:
         env = batch.select(*ENVELOPE.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
         fresh = None
         try:
-            # Validity needs only the order id; malformed JSON gives NULL as in the full parse.
-            order_id = sale_object(F.col("value").cast("string"), "order_id string").getField("order_id")
             # One small aggregate: a row per (topic, partition), bounded by the topic's partitions.
             ranges = (
                 env.groupBy(F.col("topic").alias("source_topic"), F.col("partition").alias("kafka_partition"))
@@ -148,7 +152,7 @@ class BronzeSink:
                     F.min("offset").alias("lo"),
                     F.max("offset").alias("hi"),
                     F.count(F.lit(1)).alias("n"),
-                    F.count_if(order_id.isNotNull()).alias("valid"),
+                    F.count_if(read_order_id().isNotNull()).alias("valid"),
                 )
                 .collect()
             )
