@@ -85,3 +85,15 @@ def test_fact_layer_is_built_without_a_shuffle(spark, sf001, monkeypatch):
 def test_only_rejected_messages_are_shuffled_for_the_dead_letter(spark, sf001):
     plan = _plan(bronze_batch(Layers(spark, sf001).messages, F.col("kafka_timestamp"), BATCH_RUN_ID)[1])
     assert "from_json" in plan[plan.rindex("Exchange"):]
+
+
+def test_merge_without_known_keys_joins_nothing(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(merge, "write_partitioned", lambda df, path, *a, **k: written.append(_plan(df)) or write_partitioned(df, path, *a, **k))
+    path = f"{tmp_path}/sales"
+    for first, last in ((0, 5), (5, 9), (7, 12)):
+        sales = spark.range(first, last).selectExpr("id", "id % 2 as day", f"{first} as load")
+        merge.insert_new(spark, sales, path, ["id"], "day", ["id"])
+    assert ["Join" in plan for plan in written] == [False, False, True]
+    assert "BroadcastHashJoin" in written[2]
+    assert {r["id"]: r["load"] for r in spark.read.parquet(path).collect()} == {i: 0 if i < 5 else 5 if i < 9 else 7 for i in range(12)}

@@ -49,7 +49,15 @@ def insert_new(
 ) -> None:
     """Append ``source`` rows with unseen keys to a partitioned table; create it when absent.
 
-    ``source`` must hold one row per key (deduplicate it first).
+    ``source`` must hold one row per key (deduplicate it first).  The keys that both hold are found first:
+    mostly few, they are then broadcast, and whole source rows aren't shuffled to look them up.
     """
-    target = spark.read.parquet(target_dir).select(*keys) if has_data_files(spark, target_dir) else None
-    write_partitioned(unseen(source, target, keys), target_dir, partition_col, tie_break, mode="append")
+    if not has_data_files(spark, target_dir):
+        write_partitioned(source, target_dir, partition_col, tie_break, mode="append")
+        return
+    known = _match(spark.read.parquet(target_dir).select(*keys), source.select(*keys), keys, "left_semi").persist()
+    try:
+        new = _match(source, known, keys, "left_anti") if known.count() else source
+        write_partitioned(new, target_dir, partition_col, tie_break, mode="append")
+    finally:
+        known.unpersist()
