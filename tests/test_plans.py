@@ -97,3 +97,14 @@ def test_merge_without_known_keys_joins_nothing(spark, tmp_path, monkeypatch):
     assert ["Join" in plan for plan in written] == [False, False, True]
     assert "BroadcastHashJoin" in written[2]
     assert {r["id"]: r["load"] for r in spark.read.parquet(path).collect()} == {i: 0 if i < 5 else 5 if i < 9 else 7 for i in range(12)}
+
+
+def test_loaded_fact_is_hashed_after_its_shuffle(spark, sf001, tmp_path):
+    wh = refresh.Warehouse(str(tmp_path))
+    Layers(spark, sf001).silver.write.parquet(f"{wh.loads}/sales/1")
+    plans = []
+    original = loads.stamped_fact
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads, "stamped_fact", lambda sales, at: plans.append(_plan(sales)) or original(sales, at))
+        loads._arrive(spark, wh, "1", NOW, resumed=False)
+    assert "rangepartitioning" in plans[0] and "sha2" not in plans[0]

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.keys import date_key
 from tillflow.operators import clean, star
 from tillflow.operators.merge import insert_new, unseen
 from tillflow.session import complete_children, has_data_files
-from tillflow.sources.files import write_partitioned
+from tillflow.sources.files import laid_out, write_partitioned
 from tillflow.streaming.ledger import KEY_SCHEMA
 
 NEWEST = {"products": "product_id", "stores": "store_id"}
@@ -41,13 +42,14 @@ def _last(spark: SparkSession, wh, kind: str) -> str | None:
 def _arrive(spark: SparkSession, wh, number: str, loaded_at: dt.datetime, resumed: bool) -> None:
     """Bring the stored sales of a load into Silver and the fact."""
     sales = spark.read.parquet(f"{wh.loads}/sales/{number}")
-    fact = stamped_fact(sales, loaded_at)
     if resumed:
         insert_new(spark, sales, wh.silver, ["order_id"], "transaction_date", ["order_id"])
-        insert_new(spark, fact, wh.fact_sales, ["sale_key"], "date_key", ["store_key", "sale_key"])
+        insert_new(spark, stamped_fact(sales, loaded_at), wh.fact_sales, ["sale_key"], "date_key", ["store_key", "sale_key"])
     else:
         write_partitioned(sales, wh.silver, "transaction_date", ["order_id"])
-        write_partitioned(fact, wh.fact_sales, "date_key", ["store_key", "sale_key"])
+        # hashed keys more than double a sale's width, so they are made after the shuffle
+        by_day = laid_out(sales, date_key("transaction_date"), "store_id", "order_id")
+        stamped_fact(by_day, loaded_at).write.mode("append").partitionBy("date_key").parquet(wh.fact_sales)
     spark.range(1).write.mode("overwrite").parquet(f"{wh.loads}/done/{number}")
 
 

@@ -490,8 +490,10 @@ def publish_star(spark: SparkSession, wh: Warehouse, published_at: dt.datetime)
     }
     for name, df in stamped.items():
         df.withColumn("_loaded_at", stamp).write.mode("overwrite").parquet(f"{wh.root}/published/{name}")
-    # the stored fact has a folder per day, too many small files for views that read all of it
-    files.write_clustered(spark.read.parquet(wh.fact_sales), f"{wh.root}/published/fact_sales", ["date_key", "store_key"])
+    # The stored fact has a folder per day, too many small files for views that read all of it.  A task reads many
+    # of them, so sorting what it has read gives few files in order of date and store without a shuffle.
+    fact = spark.read.parquet(wh.fact_sales).sortWithinPartitions("date_key", "store_key")
+    fact.write.mode("overwrite").parquet(f"{wh.root}/published/fact_sales")
     objects = {
         "raw.bronze": wh.bronze,
         "raw.dead_letter": wh.dead_letter,
