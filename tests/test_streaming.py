@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.schemas import ENVELOPE, RECORD_KEY
+from tillflow.streaming import ingest
 from tillflow.streaming.encode import encode_events, write_messages
 from tillflow.streaming.ingest import BronzeSink, batch_report, read_bronze, run_available, start_ingest, read_message_files
 from tillflow.sources.envelope import parse_messages
@@ -133,3 +134,24 @@ def test_small_micro_batch_leaves_one_file(spark, dirs):
     write_messages(_messages(spark).coalesce(1), dirs["landing"])
     run_available(spark, dirs["landing"], BronzeSink(dirs["bronze"], dirs["dead"], dirs["report"]), dirs["ckpt"])
     assert len(read_bronze(spark, dirs["bronze"]).inputFiles()) == 1
+
+
+def test_records_are_parsed_once_and_known_ones_not_at_all(spark, dirs, monkeypatch):
+    """Only new records reach the full parse, whose results aren't kept, also where a batch overlaps stored records."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    rows = ingest.bronze_rows
+    monkeypatch.setattr(ingest, "bronze_rows", lambda m, *more: rows(m.withColumn("value", counted(F.col("value").cast("string")).cast("binary")), *more))
+    msgs, sink = _messages(spark, 90), BronzeSink(dirs["bronze"], dirs["dead"], dirs["report"])
+    sink(msgs.where("offset < 20"), 0)
+    assert parsed.value == 60
+    sink(msgs, 1)
+    assert parsed.value == 90
+    sink(msgs, 2)
+    assert parsed.value == 90
+    assert sorted(_keys(spark, dirs["bronze"]) + _keys(spark, dirs["dead"])) == _distinct_keys(msgs)
