@@ -119,7 +119,7 @@ def _prefixes(size: int, percent: int, levels):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = levels.value
         for batch in batches:
-            groups = batch.column("grp").to_numpy()
+            groups = batch.column(0).to_numpy()  # a document in no group is its own
             for row, data, bounds in slices(batch.column("text")):
                 tokens, sizes = [], []
                 for s in shingle_sets(data, bounds, size):
@@ -237,11 +237,11 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     # the matrix: rare tokens by group, and groups that share enough of them
     levels = docs.sparkSession.sparkContext.broadcast(_commonness(profiles))
     alone = grouped.where("doc_id = grp").select("doc_id")
-    grouped_texts, other_texts = split_texts(texts, rows.select("doc_id").join(alone, "doc_id", "left_anti"))
+    prefixes, schema = _prefixes(size, percent, levels), "token long, grp long, n int"
+    grouped_texts, others = split_texts(texts, rows.select("doc_id").join(alone, "doc_id", "left_anti"), prefixes, schema)
     matrix = (
         grouped_texts.join(grouped.select("doc_id", "grp"), "doc_id").select("grp", "text")
-        .unionByName(other_texts.select(F.col("doc_id").alias("grp"), "text"))  # each is its own group
-        .mapInArrow(_prefixes(size, percent, levels), "token long, grp long, n int")
+        .mapInArrow(prefixes, schema).unionByName(others)
         .repartition("token").groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     )
     other = matrix.select("token", *(F.col(c).alias(f"{c}_b") for c in ("grp", "low", "high")))

@@ -183,13 +183,13 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Wor
 
 def with_scores(docs: DataFrame, model: WordModel) -> DataFrame:
     """(row, score): every row of ``docs`` as a struct with its text's score, from 0 to 1."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("scored"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.scores(batch.column("scored")))], ["row", "score"])
+    @F.arrow_udf("double")  # only texts go to Python, and only scores come back
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield pa.array(model.scores(batch))
 
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    return docs.select(F.struct("*").alias("row"), score("text").alias("score"))
 
 
 def held_out(doc_id: str = "doc_id"):
