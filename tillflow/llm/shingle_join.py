@@ -240,7 +240,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 75) -> Dat
     prefixes, schema = _prefixes(size, percent, levels), "token long, grp long, n int"
     grouped_texts, others = split_texts(texts, rows.select("doc_id").join(alone, "doc_id", "left_anti"), prefixes, schema)
     matrix = (
-        grouped_texts.join(grouped.select("doc_id", "grp"), "doc_id").select("grp", "text")
+        # shuffled even if small: after a broadcast join both Python steps would run in one task, with two workers
+        grouped_texts.join(grouped.select("doc_id", "grp").hint("shuffle_hash"), "doc_id").select("grp", "text")
         .mapInArrow(prefixes, schema).unionByName(others)
         .repartition("token").groupBy("token", "grp").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     )
